@@ -39,16 +39,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_columns: Sequence[s
                          fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it holds.
 
-    Rows are clustered by the partition columns plus a small salt taken from
-    a hash of the row, so each partition is written by at most ``spread``
-    tasks: few files per partition, yet a partition holding a third of the
-    data is still written in parallel. The salt is deterministic, so a
-    retried task sees the same rows.
+    Rows are rebalanced by the partition columns first (the ``REBALANCE``
+    hint): adaptive execution then coalesces small partitions into one file
+    and splits a partition holding a large share of the rows across several
+    tasks, so a hot day neither produces thousands of small files nor lands
+    in a single task.
     """
-    spread = int(options.pop("spread", 8))
     if partition_columns:
-        salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
-        writer_df = df.repartition(*[F.col(f"`{c}`") for c in partition_columns], salt)
+        writer_df = df.hint("rebalance", *partition_columns)
     else:
         writer_df = df
     writer = (writer_df.write.mode("overwrite").format(fmt)

@@ -28,16 +28,14 @@ def _col(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Text → double by the decimal rule; null when the text is not a number."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT),
-                  F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("double"))
+    digits = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
+    return F.nullif(digits, F.lit("")).try_cast("double")
 
 
 def parse_whole_number(c: Column | str) -> Column:
     """Text → bigint when it is a trimmed whole number, else null."""
-    c = _col(c)
-    return F.when(c.rlike(WHOLE_TEXT),
-                  F.regexp_extract(c, WHOLE_TEXT, 1).try_cast("bigint"))
+    digits = F.regexp_extract(_col(c), WHOLE_TEXT, 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def exact_sum(c: Column | str) -> Column:

@@ -84,13 +84,15 @@ def category_daily_sales(orders: DataFrame, dim: DataFrame) -> DataFrame:
     barcode no longer skews the join. Sums are exact decimals, so the two
     levels of aggregation add up to the same totals as one.
     """
-    q = parse_number("quantity")
-    p = parse_number("price")
-    gross = F.when(q.isNotNull() & p.isNotNull(), q.cast("decimal(38,10)") * p.cast("decimal(38,10)"))
+    q = F.col("_q").cast("decimal(38,10)")
+    p = F.col("_p").cast("decimal(38,10)")
+    gross = F.when(q.isNotNull() & p.isNotNull(), q * p)
     per_barcode = (partition_day(orders)
+                   .select("p_date", "barcode", parse_number("quantity").alias("_q"),
+                           parse_number("price").alias("_p"))
                    .groupBy("p_date", "barcode")
                    .agg(F.count("*").alias("lines"),
-                        F.sum(q.cast("decimal(38,10)")).alias("quantity"),
+                        F.sum(q).alias("quantity"),
                         F.sum(gross).alias("gross")))
     categories = latest_dimension_rows(dim)
     joined = per_barcode.join(categories, "barcode", "left")
@@ -130,8 +132,8 @@ def approx_price_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     ``accuracy`` bounds the rank error at ``n / accuracy``.
     """
-    price = parse_number("price")
-    q = F.percentile_approx(price, [0.5, 0.9], accuracy)
-    return (df.groupBy("warehouse_id")
-            .agg(F.count(price).alias("n"), q.alias("_q"))
+    q = F.percentile_approx("_price", [0.5, 0.9], accuracy)
+    return (df.select("warehouse_id", parse_number("price").alias("_price"))
+            .groupBy("warehouse_id")
+            .agg(F.count("_price").alias("n"), q.alias("_q"))
             .select("warehouse_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))

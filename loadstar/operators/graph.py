@@ -7,8 +7,9 @@ or per dependency (``link,<parent>,<child>``). Job names are
 Reachability is computed by semi-naive breadth-first expansion: each round
 joins only the pairs first reached in the previous round with the edge list,
 so every (job, descendant) pair is produced once per incoming edge, never
-per pair of ancestors and descendants. Each round is checkpointed to the
-shared checkpoint folder, which bounds lineage and survives executor loss.
+per pair of ancestors and descendants. Every few rounds the accumulated
+result is checkpointed to the shared checkpoint folder, which bounds lineage
+(a lost executor costs at most those rounds) and keeps plans small.
 """
 
 from __future__ import annotations
@@ -61,10 +62,16 @@ def roots(links: DataFrame) -> DataFrame:
             .join(links.select(F.col("child").alias("job")), "job", "left_anti"))
 
 
+CHECKPOINT_EVERY = 8
+
+
 def descendants(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(job, descendant, hops): every job reachable by one or more links, fewest hops.
 
     On a cycle a job is its own descendant. Runs until no new pair appears.
+    Each round's new pairs are checkpointed (a shallow plan for the next
+    round); the accumulated pairs are a union of those checkpoints, itself
+    checkpointed every few rounds.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -77,13 +84,15 @@ def descendants(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
         step = (frontier.join(e, frontier["descendant"] == e["parent"])
                 .select("job", F.col("child").alias("descendant")).distinct()
                 .join(reached.select("job", "descendant"), ["job", "descendant"], "left_anti")
-                .withColumn("hops", F.lit(hops + 1)))
-        step = step.checkpoint(eager=True)
+                .withColumn("hops", F.lit(hops + 1))
+                .checkpoint(eager=True))
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint(eager=True)
-        frontier = step
         hops += 1
+        reached = reached.unionByName(step)
+        frontier = step
+        if hops % CHECKPOINT_EVERY == 0:
+            reached = reached.checkpoint(eager=True)
     return reached.select("job", "descendant", F.col("hops").cast("int").alias("hops"))
 
 
@@ -122,9 +131,9 @@ def levels(links: DataFrame, jobs: DataFrame, reach: DataFrame | None = None) ->
         if nxt.isEmpty():
             break
         seen = seen.unionByName(nxt)
-        if step_no % 8 == 0:
-            seen = seen.checkpoint(eager=True)
         frontier = nxt
+        if step_no % CHECKPOINT_EVERY == 0:
+            seen = seen.checkpoint(eager=True)
     longest = seen.groupBy("job").agg(F.max("level").alias("level"))
     return (all_jobs.join(longest, "job", "left").join(upstream, "job", "left")
             .select("job", F.col("level").cast("int").alias("level"),

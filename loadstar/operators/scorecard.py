@@ -9,7 +9,7 @@ missing baseline counting as zero.
 Baselines are found with one window per series (workbook, row, kpi): the
 series' (month, score) pairs are gathered once and probed by month index.
 A series has at most one value per header column, so the gathered list is
-bounded by the sheet width, and all three lookups share a single shuffle.
+bounded by the sheet width, and the lookups share the unpivot's shuffle.
 """
 
 from __future__ import annotations
@@ -33,18 +33,23 @@ def unpivot_scorecard(cells: DataFrame) -> DataFrame:
     """One row per (workbook, data row, header) holding a number.
 
     A header repeated within a sheet keeps the value of its rightmost column.
-    Adds the month index ``_m`` used by the delta lookups.
+    Adds the month index ``_m`` used by the delta lookups. Cells are
+    hash-partitioned by series (workbook, row, kpi) once; both the
+    rightmost-column choice and the later per-series window reuse that
+    partitioning, so the long table costs a single shuffle.
     """
-    cells_ = scan_workbooks(cells).where(F.col("label").isNotNull())
-    rightmost = (cells_.groupBy("workbook", "row_num", "column_name")
-                 .agg(F.max(F.struct("col_num", "value", "label")).alias("_c")))
-    entity, channel = split_label(F.col("_c.label"))
     kpi, month = split_first(F.col("column_name"), "_")
+    cells_ = (scan_workbooks(cells).where(F.col("label").isNotNull())
+              .select("workbook", "row_num", kpi.alias("kpi"), month_index(month).alias("_m"),
+                      "column_name", "col_num", "value", "label")
+              .repartition(*SERIES))
+    rightmost = (cells_.groupBy(*SERIES, "column_name")
+                 .agg(F.max(F.struct("col_num", "value", "label", "_m")).alias("_c")))
+    entity, channel = split_label(F.col("_c.label"))
     return rightmost.select(
-        "workbook", "row_num", kpi.alias("kpi"), month_index(month).alias("_m"),
+        "workbook", "row_num", "kpi", month_from_index(F.col("_c._m")).alias("date"),
         entity.alias("entity"), channel.alias("channel"), F.col("_c.value").alias("score"),
-    ).select("workbook", "row_num", "kpi", month_from_index("_m").alias("date"),
-             "entity", "channel", "score", "_m")
+        F.col("_c._m").alias("_m"))
 
 
 def entity_groups(groups: DataFrame) -> DataFrame:

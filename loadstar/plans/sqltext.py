@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements (DuckDB dialect)."""
+"""SQL fragments shared by the expected-result statements (DuckDB dialect)."""
 
 DECIMAL_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
 WHOLE_TEXT = r"^\s*([+-]?\d+)\s*$"

@@ -21,6 +21,7 @@ def orders(spark, rows):
 
 
 def test_discount_flags_golden(spark):
+    # Made-up order lines for the test, with unreadable amounts.
     df = orders(spark, [order_row("p_date=2016-09-01", "0", "0.0"), order_row("p_date=2016-09-01", "5", "0"),
                         order_row("p_date=2016-09-01", "5", "1.5"), order_row("p_date=2016-09-02", "", "1.5"),
                         order_row("p_date=2016-09-02", "N/A", "0.00", qty=" 2 ", price="¥59.90")])

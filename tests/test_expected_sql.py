@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement returns exactly its rows."""
+"""Every job that has an expected-result SQL statement returns exactly its rows."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale_dir, job, sql):
+def test_matches_expected_sql(spark, scale_dir, job, sql):
     con = duck(scale_dir)
     expected = con.execute(sql).fetchall()
     columns = [d[0].lower() for d in con.description]

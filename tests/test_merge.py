@@ -36,6 +36,7 @@ def snapshot(spark, name):
 
 
 def test_golden_merge_and_rerun(spark, tmp_path):
+    # Made-up product rows for the test.
     name, root = dim_table(spark, tmp_path, [
         ("", 8, "b0", "toys", "s", "x", "1ml", "2016-01-01"),
         ("", 9, "b1", "food", "s", "x", "1ml", "2016-01-01"),

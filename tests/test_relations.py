@@ -9,6 +9,7 @@ BOOKS = "id bigint, version bigint, author_id bigint, books_idx int, title strin
 
 
 def data(spark):
+    # Made-up authors and books for the test: repeated and blank names, an orphan book.
     authors = spark.createDataFrame([(1, 0, "Ann"), (2, 0, "Ann "), (3, 0, "ANN"), (4, 0, None), (5, 0, "Ann"),
                                      (6, 0, "  "), (7, 0, "Bo")], AUTHORS)
     books = spark.createDataFrame([(10, 0, 1, 2, "c"), (11, 0, 1, 0, "a"), (12, 0, 1, 2, None), (13, 0, 4, 0, "x"),

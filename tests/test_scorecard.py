@@ -16,6 +16,7 @@ CELL_SCHEMA = ("workbook string, sheet string, row_num int, col_num int, cell_ty
 
 
 def cells(spark):
+    # A made-up score sheet for the test, with a text number, "n/a" and a cell past the "_" end marker.
     wb = "book.xlsm"
     rows = []
     for col, head in enumerate(["Total_Dec15", "Total_Jan16", "Total_Mar16", "Total_Apr16", "_", "Total_May16"], 2):

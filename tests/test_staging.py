@@ -20,6 +20,7 @@ def lines_df(spark, files: dict[str, list[str]]):
 
 
 def test_csv_golden_case(spark):
+    # Made-up staged files for the test: CRLF endings, a quoted comma, an empty and a short line.
     files = {
         "stg.db/t/a.csv": ["user_id,day,,visits", "u1,2016-09-01,x,3", "u2,2016-09-02,y,"],
         "stg.db/t/sub/b.csv": ["user_id,day,,visits\r", 'u3,2016-09-02,"y,z",5\r', "", "u4"],

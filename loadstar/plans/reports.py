@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadstar.operators import reports as rp
 from loadstar.sources.warehouse import read_table
@@ -54,3 +55,14 @@ def jdbc_report_store(spark: SparkSession, url: str, table: str = "report",
     from loadstar.sources.sql import read_jdbc
     predicates = ["category = 'score'", "category <> 'score' OR category IS NULL"]
     return read_jdbc(spark, url, table, properties, predicates)
+
+
+def report_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report families whose newest stored month lags the newest scorecard month."""
+    from loadstar.functions.months import month_from_index, month_index
+    from loadstar.functions.text import split_first
+    from loadstar.sources import workbook as wb
+    headers = wb.headers(read_table(spark, base_dir, "sheet_cells"))
+    _, month = split_first("header", "_")
+    latest = headers.agg(month_from_index(F.max(month_index(month))).alias("m")).first()["m"]
+    return rp.report_freshness(_store(spark, base_dir), latest)

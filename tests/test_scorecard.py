@@ -138,3 +138,16 @@ def test_forecast_matches_least_squares(spark):
     assert r["forecast_date"] == "2016-05" and r["months"] == 4
     assert abs(r["forecast"] - (intercept + slope * (2016 * 12 + 4))) < 1e-6
     assert got[(5, "Total")]["forecast"] == 10.0
+
+
+def test_report_freshness(spark):
+    # Made-up stored reports for the test, one with an unreadable selector.
+    store = spark.createDataFrame([
+        ("score", "kpi", '[["date","2016-03"],["entity_group","G1"],["entity","E1"]]'),
+        ("score", "kpi", '[["date","2016-04"],["entity_group","G1"],["entity","E1"]]'),
+        ("score", "overall", '[["date","2016-02"],["entity_group","G1"],["entity","E1"]]'),
+        ("score_draft", "kpi", "not json")], "category string, report string, selector string")
+    got = {(r["category"], r["report"]): tuple(r)[2:] for r in rp.report_freshness(store, "2016-04").collect()}
+    assert got == {("score", "kpi"): (2, "2016-04", "2016-04", False),
+                   ("score", "overall"): (1, "2016-02", "2016-04", True),
+                   ("score_draft", "kpi"): (1, None, "2016-04", True)}

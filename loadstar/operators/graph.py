@@ -63,35 +63,60 @@ def roots(links: DataFrame) -> DataFrame:
 
 
 CHECKPOINT_EVERY = 8
+JUMP = 4
 
 
-def descendants(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def walks(links: DataFrame, longest: int) -> list[DataFrame]:
+    """Distinct (src, dst) pairs joined by a walk of exactly 1, 2, .., ``longest`` links."""
+    e = links.select(F.col("parent").alias("src"), F.col("child").alias("dst"))
+    out = [e.distinct().checkpoint(eager=True)]
+    for _ in range(1, longest):
+        prev = out[-1]
+        nxt = (prev.join(e.withColumnRenamed("src", "mid").withColumnRenamed("dst", "_d"),
+                         prev["dst"] == F.col("mid"))
+               .select("src", F.col("_d").alias("dst")).distinct().checkpoint(eager=True))
+        out.append(nxt)
+    return out
+
+
+def descendants(links: DataFrame, max_rounds: int | None = None, jump: int = JUMP) -> DataFrame:
     """(job, descendant, hops): every job reachable by one or more links, fewest hops.
 
-    On a cycle a job is its own descendant. Runs until no new pair appears.
-    Each round's new pairs are checkpointed (a shallow plan for the next
-    round); the accumulated pairs are a union of those checkpoints, itself
-    checkpointed every few rounds.
+    On a cycle a job is its own descendant. Each round advances ``jump``
+    hops: from the pairs at distance exactly k, joining walks of 1..jump
+    links gives every pair at distance k+1 .. k+jump (a shortest path's
+    prefix is itself shortest), and the least walk length found is the
+    distance. The next round starts from the pairs at distance k+jump; when
+    there are none, nothing lies further. Each round's pairs are
+    checkpointed (a shallow plan for the next round); the accumulated pairs
+    are a union of those checkpoints, itself checkpointed every few rounds.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
-    e = links.select("parent", "child").checkpoint(eager=True)
-    frontier = e.select(F.col("parent").alias("job"), F.col("child").alias("descendant")) \
-        .distinct().withColumn("hops", F.lit(1)).checkpoint(eager=True)
-    reached = frontier
-    hops = 1
-    while max_rounds is None or hops < max_rounds:
-        step = (frontier.join(e, frontier["descendant"] == e["parent"])
-                .select("job", F.col("child").alias("descendant")).distinct()
+    w = walks(links, jump)
+    reached = None
+    for j, wj in enumerate(w, start=1):
+        part = wj.select(F.col("src").alias("job"), F.col("dst").alias("descendant"), F.lit(j).alias("hops"))
+        reached = part if reached is None else reached.unionByName(part)
+    reached = (reached.groupBy("job", "descendant").agg(F.min("hops").alias("hops"))
+               .checkpoint(eager=True))
+    hops = jump
+    frontier = reached.where(F.col("hops") == hops).select("job", "descendant").checkpoint(eager=True)
+    rounds = 1
+    while not frontier.isEmpty() and (max_rounds is None or rounds < max_rounds):
+        candidates = None
+        for j, wj in enumerate(w, start=1):
+            c = (frontier.join(wj, frontier["descendant"] == wj["src"])
+                 .select("job", F.col("dst").alias("descendant"), F.lit(hops + j).alias("hops")))
+            candidates = c if candidates is None else candidates.unionByName(c)
+        step = (candidates.groupBy("job", "descendant").agg(F.min("hops").alias("hops"))
                 .join(reached.select("job", "descendant"), ["job", "descendant"], "left_anti")
-                .withColumn("hops", F.lit(hops + 1))
                 .checkpoint(eager=True))
-        if step.isEmpty():
-            break
-        hops += 1
+        hops += jump
+        rounds += 1
         reached = reached.unionByName(step)
-        frontier = step
-        if hops % CHECKPOINT_EVERY == 0:
+        frontier = step.where(F.col("hops") == hops).select("job", "descendant").checkpoint(eager=True)
+        if rounds % CHECKPOINT_EVERY == 0:
             reached = reached.checkpoint(eager=True)
     return reached.select("job", "descendant", F.col("hops").cast("int").alias("hops"))
 
@@ -103,9 +128,11 @@ def levels(links: DataFrame, jobs: DataFrame, reach: DataFrame | None = None) ->
     (0 for a job nobody depends on) and null on or downstream of a cycle;
     ``upstream`` counts the distinct jobs it is reachable from.
 
-    Longest chains are found by stepping from the roots one link at a time
-    over the acyclic part, remembering the last step that reached each job;
-    each step keeps a set of jobs, never paths.
+    Longest chains are found by stepping from the roots over the acyclic
+    part, ``JUMP`` links per round using the walk sets, remembering the
+    greatest walk length that reached each job; each step keeps a set of
+    jobs, never paths (in an acyclic graph the longest walk is the longest
+    path).
     """
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -118,20 +145,25 @@ def levels(links: DataFrame, jobs: DataFrame, reach: DataFrame | None = None) ->
     upstream = reach.groupBy(F.col("descendant").alias("job")).agg(F.count("*").alias("upstream"))
     acyclic = (links.join(tainted.withColumnRenamed("job", "child"), "child", "left_anti")
                .checkpoint(eager=True))
-    frontier = (all_jobs.join(links.select(F.col("child").alias("job")), "job", "left_anti")
-                .join(tainted, "job", "left_anti").withColumn("level", F.lit(0))
-                .checkpoint(eager=True))
-    seen = frontier
+    starts = (all_jobs.join(links.select(F.col("child").alias("job")), "job", "left_anti")
+              .join(tainted, "job", "left_anti").checkpoint(eager=True))
+    w = walks(acyclic, JUMP)
+    seen = starts.withColumn("level", F.lit(0))
+    frontier, base = starts, 0
     step_no = 0
     while True:
         step_no += 1
-        nxt = (frontier.join(acyclic, frontier["job"] == acyclic["parent"])
-               .select(F.col("child").alias("job")).distinct()
-               .withColumn("level", F.lit(step_no)).checkpoint(eager=True))
-        if nxt.isEmpty():
+        reached = None
+        for j, wj in enumerate(w, start=1):
+            r = (frontier.join(wj, frontier["job"] == wj["src"]).select(F.col("dst").alias("job"))
+                 .distinct().withColumn("level", F.lit(base + j)))
+            reached = r if reached is None else reached.unionByName(r)
+        reached = reached.checkpoint(eager=True)
+        seen = seen.unionByName(reached)
+        base += JUMP
+        frontier = reached.where(F.col("level") == base).select("job").checkpoint(eager=True)
+        if frontier.isEmpty():
             break
-        seen = seen.unionByName(nxt)
-        frontier = nxt
         if step_no % CHECKPOINT_EVERY == 0:
             seen = seen.checkpoint(eager=True)
     longest = seen.groupBy("job").agg(F.max("level").alias("level"))

@@ -6,9 +6,10 @@ schedule. The checkpoint records which source files were consumed, so a
 stopped job resumes without losing or repeating a file, and the sinks are
 written so that replaying a batch changes nothing:
 
-* partition loads keep every staged line seen so far in a history table and
-  recompute each touched partition from all of its staged input; a later
-  batch touching a partition therefore keeps that partition's earlier rows;
+* partition loads keep every staged row seen so far in a history table,
+  partitioned like the target, and recompute each touched partition from
+  all of its staged input; a later batch touching a partition therefore
+  keeps that partition's earlier rows;
 * merge loads fold each batch into the dimension as a new table version; a
   replayed batch finds its keys already merged and leaves them as they are;
 * derived features are appended through the file sink, whose commit log
@@ -55,27 +56,44 @@ def incremental_partition_load(spark: SparkSession, landing: str, staged_table:
                                trigger_once: bool = True):
     """Stream staged lines (Parquet files of path, line_no, line, file_mtime) into a partitioned table.
 
-    ``history`` is a table folder holding every staged line consumed so far.
-    Per batch: append the batch's lines to history, check all headers agree,
-    find the partitions the batch touches, and rewrite exactly those
-    partitions from all their staged lines.
+    ``history`` holds every staged row consumed so far, parsed and stored
+    partitioned like the table itself, plus each file's header. Per batch:
+    check every header seen agrees, append the batch's rows to the history,
+    then rewrite exactly the partitions the batch touches from their full
+    history (read with partition pruning, so a batch costs its own size plus
+    the partitions it touches, not the whole history). Rows are deduplicated
+    by (path, line_no), so replaying a batch changes nothing.
     """
     prefix = f"{st.STAGING_ROOT}{staged_table}/"
+    pcols = [n for n, _ in spec]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("path").startswith(prefix))
-        lines.write.mode("append").parquet(f"{history}/batch={batch_id}")
-        seen = spark.read.schema(LINES_SCHEMA).parquet(history).dropDuplicates(["path", "line_no"])
-        header = st.require_single_header(seen, staged_table)
-        names = st.column_names(header)
+        headers = st.file_headers(lines).select("path", "header")
+        headers.write.mode("append").parquet(f"{history}/headers")
+        seen = spark.read.schema("path STRING, header STRING").parquet(f"{history}/headers")
+        distinct = [r["header"] for r in seen.select("header").distinct().limit(2).collect()]
+        if len(distinct) != 1:
+            raise st.HeaderMismatchError(f"staged table {staged_table!r} has differing headers or none")
+        names = st.column_names(distinct[0])
         parts = [(name, F.col(f"`{names[pos]}`")) for name, pos in spec]
-        pcols = [n for n, _ in spec]
-        touched = st.parse_lines(lines, names, keep=()).select(*[c.alias(n) for n, c in parts]).distinct()
-        rows = st.parse_lines(seen, names, keep=())
-        rows = rows.select(partition_path(parts).alias("prt_path"), *[F.col(f"`{n}`") for n in names],
-                           *[c.alias(n) for n, c in parts])
-        cond = [rows[c].eqNullSafe(touched[c]) for c in pcols]
-        affected = rows.join(touched, cond, "left_semi") if pcols else rows
+        parsed = st.parse_lines(lines, names, keep=("path", "line_no"))
+        rows = parsed.select("path", "line_no", partition_path(parts).alias("prt_path"),
+                             *[F.col(f"`{n}`") for n in names], *[c.alias(n) for n, c in parts])
+        rows.write.mode("append").partitionBy(*pcols).parquet(f"{history}/rows")
+        touched = [tuple(r) for r in rows.select(*pcols).distinct().collect()]
+        if not touched:
+            return
+        stored = spark.read.schema(rows.schema).parquet(f"{history}/rows")
+        keep = None
+        for values in touched:
+            cond = None
+            for c, v in zip(pcols, values):
+                eq = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
+                cond = eq if cond is None else cond & eq
+            keep = cond if keep is None else keep | cond
+        affected = (stored.where(keep).dropDuplicates(["path", "line_no"])
+                    .drop("path", "line_no"))
         overwrite_partitions(affected, path, pcols)
         register_table(spark, table_name, path, affected, pcols)
 

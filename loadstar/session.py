@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,13 +64,3 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/loadstar/{name}/{uuid.uuid4().hex}"
-
-
-def is_file_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a plain local folder (no-op for remote file systems)."""
-    if is_file_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)

@@ -29,9 +29,17 @@ def spark():
     session.stop()
 
 
+def existing_scale(data_dir: str, name: str) -> str:
+    """The folder of one scale; the test is skipped when the data set lacks it."""
+    path = os.path.join(data_dir, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_dir}")
+    return path
+
+
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def scale_dir(request, data_dir) -> str:
-    return os.path.join(data_dir, request.param)
+    return existing_scale(data_dir, request.param)
 
 
 def duck(scale: str) -> duckdb.DuckDBPyConnection:

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import os
 
 import numpy as np
 import pytest
 
 from loadstar.plans import orders as od
 
-from conftest import duck
+from conftest import duck, existing_scale
 from loadstar.plans.sqltext import number
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_daily_buyers_within_five_percent(spark, data_dir, scale):
-    base = os.path.join(data_dir, scale)
+    base = existing_scale(data_dir, scale)
     exact = dict(duck(base).execute(
         "SELECT substr(prt_path, 8), COUNT(DISTINCT user_id) FROM order_lines GROUP BY 1").fetchall())
     got = {r["p_date"]: r["buyers"] for r in od.approx_daily_buyers(spark, base).collect()}
@@ -26,7 +25,7 @@ def test_daily_buyers_within_five_percent(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_price_quantiles_rank_error(spark, data_dir, scale):
-    base = os.path.join(data_dir, scale)
+    base = existing_scale(data_dir, scale)
     prices = {}
     for wh, p in duck(base).execute(f"SELECT warehouse_id, {number('price')} FROM order_lines").fetchall():
         if p is not None:

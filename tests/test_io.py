@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from loadstar.functions import epoch_millis_text
 from loadstar.sinks.delimited import read_delimited_lines, write_delimited

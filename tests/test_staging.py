@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadstar.plans.staging import activity_summary, load_partitions
 from loadstar.sinks.tables import overwrite_partitions, register_table

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loadstar.plans import staging as stp
@@ -83,3 +86,26 @@ def test_incremental_merge_keeps_ids_gap_free(spark, data_dir, tmp_path):
     batch = merge_load(spark, base)
     assert merged.count() == batch.count() == len(after)
     assert {r["barcode"] or "" for r in merged.collect()} == {r["barcode"] or "" for r in batch.collect()}
+
+
+def test_incremental_load_rejects_a_differing_header(spark, tmp_path):
+    t = dt.datetime(2016, 12, 1)
+    schema = "path string, line_no int, line string, file_mtime timestamp_ntz"
+    # Made-up staged files for the test; the second one arrives with another header.
+    good = spark.createDataFrame([("stg.db/act/a.csv", 0, "user_id,day", t), ("stg.db/act/a.csv", 1, "u1,2016-12-01", t)],
+                                 schema)
+    bad = spark.createDataFrame([("stg.db/act/b.csv", 0, "user,day", t), ("stg.db/act/b.csv", 1, "u2,2016-12-02", t)],
+                                schema)
+    landing = str(tmp_path / "landing")
+    args = dict(landing=landing, staged_table="act", table_name="loadstar_test_stream.header_rule",
+                path=str(tmp_path / "t"), history=str(tmp_path / "h"), checkpoint=str(tmp_path / "c"),
+                spec=(("p_date", 1),))
+    good.coalesce(1).write.mode("append").parquet(landing)
+    inc.incremental_partition_load(spark, **args)
+    assert [tuple(r) for r in spark.table("loadstar_test_stream.header_rule").collect()] == [
+        ("p_date=2016-12-01", "u1", "2016-12-01", "2016-12-01")]
+    bad.coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception):
+        inc.incremental_partition_load(spark, **args)
+    spark.catalog.refreshTable("loadstar_test_stream.header_rule")
+    assert spark.table("loadstar_test_stream.header_rule").count() == 1

@@ -13,7 +13,7 @@ every data line is parsed by ``from_csv`` inside the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STAGING_ROOT = "stg.db/"
@@ -109,3 +109,32 @@ def read_staged_table(lines: DataFrame, table: str, keep: tuple[str, ...] = ("pa
     else:
         header = file_headers(files).select("header").limit(1).collect()[0]["header"]
     return parse_lines(files, column_names(header), keep)
+
+
+def staged_lines_from_files(spark, warehouse_root: str, staging_folder: str = "stg.db") -> DataFrame:
+    """Staged files under ``<warehouse_root>/<staging_folder>/`` as a lines table.
+
+    Returns (path, line_no, line, file_mtime) with paths relative to the
+    warehouse root (``stg.db/<table>/...``), ready for the parsers above.
+    Files are read by the splittable text source, so a large file is spread
+    over many tasks; exact 0-based line numbers come from counting each
+    split's lines and adding the counts of the file's earlier splits (one
+    small row per split), never from gathering a file in one task. The text
+    source ends lines at \\n, \\r\\n or \\r.
+    """
+    root = warehouse_root.rstrip("/")
+    raw = (spark.read.option("recursiveFileLookup", "true").text(f"{root}/{staging_folder}")
+           .select(F.col("value").alias("line"),
+                   F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_mtime"),
+                   F.monotonically_increasing_id().alias("_id")))
+    splits = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    relative = F.regexp_extract("_file", rf"(?:^|/)({staging_folder}/.*)$", 1)
+    return (raw.join(offsets, ["_file", "_block"])
+            .select(relative.alias("path"),
+                    (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int").alias("line_no"),
+                    "line", "file_mtime"))

@@ -45,3 +45,39 @@ def test_sql_with_named_parameters(spark):
     assert [r[0] for r in out.collect()] == ["kpi", "x'); DROP"]
     assert table_scan(spark, "store").count() == 3
     assert run_sql(spark, "SELECT CAST(NULL AS STRING) AS v").first()["v"] is None
+
+
+def test_staged_lines_from_real_files(spark, tmp_path):
+    from loadstar.sources.staging import read_staged_table, staged_lines_from_files
+    folder = tmp_path / "wh" / "stg.db" / "act" / "2016-09-02"
+    folder.mkdir(parents=True)
+    # Made-up staged files for the test, one with CRLF endings and a quoted comma.
+    (tmp_path / "wh" / "stg.db" / "act" / "a.csv").write_bytes(b"user_id,day,,visits\nu1,2016-09-01,x,3\n")
+    (folder / "b.csv").write_bytes(b'user_id,day,,visits\r\nu3,2016-09-02,"y,z",5\r\n\r\nu4,2016-09-02,,\r\n')
+    lines = staged_lines_from_files(spark, str(tmp_path / "wh"))
+    got = sorted((r["path"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [("stg.db/act/2016-09-02/b.csv", 0, "user_id,day,,visits"),
+                   ("stg.db/act/2016-09-02/b.csv", 1, 'u3,2016-09-02,"y,z",5'),
+                   ("stg.db/act/2016-09-02/b.csv", 2, ""),
+                   ("stg.db/act/2016-09-02/b.csv", 3, "u4,2016-09-02,,"),
+                   ("stg.db/act/a.csv", 0, "user_id,day,,visits"), ("stg.db/act/a.csv", 1, "u1,2016-09-01,x,3")]
+    parsed = sorted(tuple(r)[2:] for r in read_staged_table(lines, "act").collect())
+    assert parsed == [("u1", "2016-09-01", "x", "3"), ("u3", "2016-09-02", "y,z", "5"),
+                      ("u4", "2016-09-02", None, None)]
+
+
+def test_staged_line_numbers_span_splits(spark, tmp_path):
+    from loadstar.sources.staging import staged_lines_from_files
+    folder = tmp_path / "wh" / "stg.db" / "big"
+    folder.mkdir(parents=True)
+    body = "".join(f"line-{i:06d}\n" for i in range(20000))
+    (folder / "f.csv").write_text("h\n" + body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = staged_lines_from_files(spark, str(tmp_path / "wh"))
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got[0] == "h" and len(got) == 20001
+    assert all(got[i + 1] == f"line-{i:06d}" for i in range(20000))

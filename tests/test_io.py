@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 
+from pyspark.sql import functions as F
+
 from loadstar.functions import epoch_millis_text
 from loadstar.sinks.delimited import read_delimited_lines, write_delimited
 from loadstar.sources.delimited import read_delimited
@@ -81,3 +83,19 @@ def test_staged_line_numbers_span_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got[0] == "h" and len(got) == 20001
     assert all(got[i + 1] == f"line-{i:06d}" for i in range(20000))
+
+
+def test_derive_from_stored_text_table(spark, data_dir, tmp_path):
+    from loadstar.operators.derive import discount_features
+    from loadstar.operators.orders import ORDER_FIELDS
+    from loadstar.sources.warehouse import read_table
+    orders = read_table(spark, os.path.join(data_dir, "sf0.001"), "order_lines")
+    # Text cannot mark a null, so the text table equals the stored one with nulls written as ''.
+    complete = orders.fillna("")
+    with_day = complete.withColumn("p_date", F.substring("prt_path", 8, 10))
+    path = str(tmp_path / "orders_text")
+    write_delimited(with_day, path, ORDER_FIELDS, ["p_date"])
+    text_orders = read_delimited(spark, path, ORDER_FIELDS, ["p_date"]).drop("p_date")
+    got = sorted(map(tuple, discount_features(text_orders).collect()), key=repr)
+    assert len(got) == orders.count()
+    assert got == sorted(map(tuple, discount_features(complete).collect()), key=repr)

@@ -73,7 +73,9 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
                     bit = window % np.uint64(FILTER_BITS)
                     hit = (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
                     owner, window, slots = owner[hit], window[hit], slots[hit]
-                yield pd.DataFrame({"id": ids[owner], "window": window.view(np.int64), "slots": list(slots.view(np.int64))})
+                if len(owner):
+                    yield pd.DataFrame({"id": ids[owner], "window": window.view(np.int64),
+                                        "slots": list(slots.view(np.int64))})
 
     return texts.select("id", F.col("text").cast("binary").alias("text")).mapInPandas(emit, _SCHEMA)
 

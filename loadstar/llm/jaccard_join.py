@@ -99,7 +99,8 @@ def _signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
 def _sets(docs: DataFrame) -> DataFrame:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc_id"], "shingles": list(shingle_sets(batch["text"].tolist()))})
+            if len(batch):
+                yield pd.DataFrame({"doc": batch["doc_id"], "shingles": list(shingle_sets(batch["text"].tolist()))})
 
     return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
             .mapInPandas(build, "doc long, shingles array<long>"))

@@ -7,7 +7,8 @@ over its n-grams, so long and short texts compare. Documents that score below
 a fixed threshold are rejected.
 
 Null and empty texts have no words and fail the base rules. Repeated rows are
-judged alike. Without trusted documents every ratio is zero and only the base
+judged alike. Words and word pairs that no trusted document has count against a
+text, so the trusted documents must be many enough to cover the usual ones. Without trusted documents every ratio is zero and only the base
 rules reject.
 """
 

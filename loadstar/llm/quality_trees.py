@@ -97,7 +97,9 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "x": list(features(batch["text"].tolist()))})
+            if len(batch):
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"],
+                                    "x": list(features(batch["text"].tolist()))})
 
     texts = docs.select("doc_id", held_out().alias("held_out"), F.col("text").cast("binary").alias("text"))
     sample = (texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "y", "text")

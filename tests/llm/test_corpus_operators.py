@@ -88,8 +88,8 @@ def test_leaks_are_found_with_other_numbers_but_not_with_clashing_ones(spark):
 
 
 def test_quality_rules_count_and_reject(spark):
-    texts = [None, "", "one two three one two three", "a b\na b\n\n#c"] + [" ".join(random.Random(i).choices(prose(1, 8), k=60)) for i in range(30)]
-    texts.append(" ".join(w + "$$$" for w in random.Random(99).choices(prose(1, 8), k=60)))
+    texts = [None, "", "one two three one two three", "a b\na b\n\n#c"] + [" ".join(random.Random(i).choices(prose(1, 16), k=60)) for i in range(30)]
+    texts.append(" ".join(w + "$$$" for w in random.Random(99).choices(prose(1, 16), k=60)))
     labels = spark.createDataFrame([(i, 1) for i in range(4, 30)], "doc_id long, quality int")
     got = {r["doc_id"]: r for r in quality_rules.score_documents(table(spark, texts), labels).collect()}
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

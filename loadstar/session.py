@@ -53,8 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="loadstar-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="loadstar-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -4,7 +4,7 @@ Everything here returns a ``Column`` so it stays inside whole-stage code
 generation; nothing evaluates Python per row.
 """
 
-from loadstar.functions.numbers import parse_number, parse_whole_number, exact_sum
+from loadstar.functions.numbers import parse_number, parse_whole_number
 from loadstar.functions.text import (
     split_first, strip_prefix, parent_directory, join_fields, json_string,
     partition_path, epoch_millis_text, timestamp_text,
@@ -15,7 +15,7 @@ from loadstar.functions.months import (
 )
 
 __all__ = [
-    "parse_number", "parse_whole_number", "exact_sum",
+    "parse_number", "parse_whole_number",
     "split_first", "strip_prefix", "parent_directory", "join_fields", "json_string",
     "partition_path", "epoch_millis_text", "timestamp_text",
     "MONTH_ABBREVIATIONS", "month_start", "month_label", "month_index",

@@ -17,9 +17,6 @@ DECIMAL_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
 # A whole number with optional sign, surrounded by optional white space.
 WHOLE_TEXT = r"^\s*([+-]?\d+)\s*$"
 
-# Precision used when money or quantities are summed: exact, so partial
-# aggregates combine to the same total in any order.
-SUM_DECIMAL = "decimal(38,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,13 +33,3 @@ def parse_whole_number(c: Column | str) -> Column:
     """Text → bigint when it is a trimmed whole number, else null."""
     digits = F.regexp_extract(_col(c), WHOLE_TEXT, 1)
     return F.nullif(digits, F.lit("")).try_cast("bigint")
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Sum doubles exactly (as decimals) and return a double.
-
-    Floating-point addition depends on order, and order depends on how rows
-    fall into partitions. Summing as decimals makes the result independent of
-    partitioning and of map-side pre-aggregation.
-    """
-    return F.sum(_col(c).cast(SUM_DECIMAL)).cast("double")

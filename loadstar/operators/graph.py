@@ -79,7 +79,7 @@ def walks(links: DataFrame, longest: int) -> list[DataFrame]:
     return out
 
 
-def descendants(links: DataFrame, max_rounds: int | None = None, jump: int = JUMP) -> DataFrame:
+def descendants(links: DataFrame, jump: int = JUMP) -> DataFrame:
     """(job, descendant, hops): every job reachable by one or more links, fewest hops.
 
     On a cycle a job is its own descendant. Each round advances ``jump``
@@ -101,9 +101,9 @@ def descendants(links: DataFrame, max_rounds: int | None = None, jump: int = JUM
     reached = (reached.groupBy("job", "descendant").agg(F.min("hops").alias("hops"))
                .checkpoint(eager=True))
     hops = jump
-    frontier = reached.where(F.col("hops") == hops).select("job", "descendant").checkpoint(eager=True)
+    frontier = reached.where(F.col("hops") == hops).select("job", "descendant")
     rounds = 1
-    while not frontier.isEmpty() and (max_rounds is None or rounds < max_rounds):
+    while not frontier.isEmpty():
         candidates = None
         for j, wj in enumerate(w, start=1):
             c = (frontier.join(wj, frontier["descendant"] == wj["src"])
@@ -115,7 +115,7 @@ def descendants(links: DataFrame, max_rounds: int | None = None, jump: int = JUM
         hops += jump
         rounds += 1
         reached = reached.unionByName(step)
-        frontier = step.where(F.col("hops") == hops).select("job", "descendant").checkpoint(eager=True)
+        frontier = step.where(F.col("hops") == hops).select("job", "descendant")
         if rounds % CHECKPOINT_EVERY == 0:
             reached = reached.checkpoint(eager=True)
     return reached.select("job", "descendant", F.col("hops").cast("int").alias("hops"))

@@ -118,9 +118,13 @@ def merge_dimension(stored: DataFrame, staged_collapsed: DataFrame, key_columns:
 
     ``staged_collapsed`` must carry the normalised key column (see
     ``collapse_latest``). Output columns: system columns, the id, then
-    ``value_columns``.
+    ``value_columns``. Fails when these are not the dimension's own columns,
+    since a missing one would be lost from every stored row.
     """
     system_columns = system_columns or {"prt_path": F.lit("")}
+    differing = set(value_columns) ^ (set(stored.columns) - {id_column, *system_columns})
+    if differing:
+        raise ValueError(f"staged and stored columns differ: {sorted(differing)}")
     stg = staged_collapsed.select(KEY, *[F.col(c).alias(f"_s_{c}") for c in value_columns],
                                   F.lit(True).alias("_staged"))
     existing = (stored.withColumn(KEY, key_column(key_columns)).join(stg, KEY, "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstar.functions.numbers import exact_sum, parse_number
+from loadstar.functions.numbers import parse_number
 from loadstar.functions.text import strip_prefix
 
 # The order table's fields, by position (the spelling 'copon' is the stored one).
@@ -81,19 +81,17 @@ def category_daily_sales(orders: DataFrame, dim: DataFrame) -> DataFrame:
 
     Lines are first rolled up per (day, barcode) so the join with the
     dimension sees one row per barcode and day instead of every line; a hot
-    barcode no longer skews the join. Sums are exact decimals, so the two
-    levels of aggregation add up to the same totals as one.
+    barcode no longer skews the join. Amounts are doubles, so neither tiny
+    products nor very large quantities are lost.
     """
-    q = F.col("_q").cast("decimal(38,10)")
-    p = F.col("_p").cast("decimal(38,10)")
-    gross = F.when(q.isNotNull() & p.isNotNull(), q * p)
+    q, p = F.col("_q"), F.col("_p")
     per_barcode = (partition_day(orders)
                    .select("p_date", "barcode", parse_number("quantity").alias("_q"),
                            parse_number("price").alias("_p"))
                    .groupBy("p_date", "barcode")
                    .agg(F.count("*").alias("lines"),
                         F.sum(q).alias("quantity"),
-                        F.sum(gross).alias("gross")))
+                        F.sum(q * p).alias("gross")))
     categories = latest_dimension_rows(dim)
     joined = per_barcode.join(categories, "barcode", "left")
     return (joined.groupBy("p_date", "category")
@@ -109,7 +107,7 @@ def top_barcodes_by_quantity(df: DataFrame, n: int = 20) -> DataFrame:
     no global sort happens; the rank is numbered over those n rows only.
     """
     totals = (df.where(F.col("barcode").isNotNull())
-              .groupBy("barcode").agg(F.coalesce(exact_sum(parse_number("quantity")), F.lit(0.0))
+              .groupBy("barcode").agg(F.coalesce(F.sum(parse_number("quantity")), F.lit(0.0))
                                       .alias("quantity")))
     top = totals.orderBy(F.desc("quantity"), F.asc("barcode")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("quantity"), F.asc("barcode")))

@@ -103,8 +103,9 @@ def series_uniqueness(long: DataFrame) -> DataFrame:
     """(entity, channel, kpi, date) series values found on more than one sheet row."""
     return (long.groupBy("entity", "channel", "kpi", "date")
             .agg(F.count("*").alias("copies"), F.count_distinct("workbook").alias("workbooks"),
-                 (F.min("score") != F.max("score")).alias("differ"))
-            .where(F.col("copies") > 1))
+                 (F.min("score") != F.max("score")).alias("differ"),
+                 F.count_distinct(F.struct("workbook", "row_num")).alias("_rows"))
+            .where(F.col("_rows") > 1).drop("_rows"))
 
 
 def score_forecast(long: DataFrame) -> DataFrame:

@@ -73,9 +73,8 @@ CATEGORY_DAILY_SALES_SQL = f"""
 WITH dim AS (SELECT barcode, arg_max(category, dw_id) AS category FROM product_dim GROUP BY barcode),
 o AS (SELECT {p_date()} AS p_date, barcode, {number('quantity')} AS q, {number('price')} AS p FROM order_lines)
 SELECT o.p_date, dim.category, COUNT(*) AS lines,
-       COALESCE(SUM(o.q::DECIMAL(38,10)), 0)::DOUBLE AS quantity,
-       COALESCE(SUM(CASE WHEN o.q IS NOT NULL AND o.p IS NOT NULL
-                         THEN o.q::DECIMAL(38,10) * o.p::DECIMAL(38,10) END), 0)::DOUBLE AS gross
+       COALESCE(SUM(o.q), 0) AS quantity,
+       COALESCE(SUM(o.q * o.p), 0) AS gross
 FROM o LEFT JOIN dim ON o.barcode = dim.barcode
 GROUP BY 1, 2
 """
@@ -87,7 +86,7 @@ def top_barcodes_by_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 TOP_BARCODES_BY_QUANTITY_SQL = f"""
-WITH t AS (SELECT barcode, COALESCE(SUM({number('quantity')}::DECIMAL(38,10))::DOUBLE, 0.0) AS quantity
+WITH t AS (SELECT barcode, COALESCE(SUM({number('quantity')}), 0.0) AS quantity
            FROM order_lines WHERE barcode IS NOT NULL GROUP BY barcode)
 SELECT CAST(row_number() OVER (ORDER BY quantity DESC, barcode ASC) AS INTEGER) AS rank, barcode, quantity
 FROM t ORDER BY quantity DESC, barcode ASC LIMIT 20

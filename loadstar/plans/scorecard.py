@@ -289,7 +289,7 @@ SERIES_UNIQUENESS_CHECK_SQL = f"""
 WITH {WORKBOOK_CTES}
 SELECT entity, channel, kpi, {_ym('m')} AS date, COUNT(*) AS copies, COUNT(DISTINCT workbook) AS workbooks,
        MIN(score) <> MAX(score) AS differ
-FROM u GROUP BY entity, channel, kpi, m HAVING COUNT(*) > 1
+FROM u GROUP BY entity, channel, kpi, m HAVING COUNT(DISTINCT (workbook, row_num)) > 1
 """
 
 

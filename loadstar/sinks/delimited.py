@@ -32,7 +32,7 @@ def read_delimited_lines(spark: SparkSession, path: str,
     partition gets the empty directory.
     """
     schema = ", ".join(["value STRING", *[f"`{c}` STRING" for c in partition_columns]])
-    df = spark.read.schema(schema).text(path)
+    df = spark.read.schema(schema).text(path, lineSep="\n")
     if partition_columns:
         pieces = []
         for i, c in enumerate(partition_columns):

@@ -21,6 +21,6 @@ def read_delimited(spark: SparkSession, path: str, names: Sequence[str],
     """
     schema = ", ".join(["value STRING", *[f"`{c}` STRING" for c in partition_columns]])
     fields = F.split(F.col("value"), FIELD_SEPARATOR, -1)
-    return spark.read.schema(schema).text(path).select(
+    return spark.read.schema(schema).text(path, lineSep="\n").select(
         *[F.try_element_at(fields, F.lit(i)).alias(n) for i, n in enumerate(names, start=1)],
         *partition_columns)

@@ -39,6 +39,9 @@ def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int
     return reader.load(source)
 
 
+HEADERS_SCHEMA = "path STRING, header STRING"
+
+
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -67,33 +70,32 @@ def incremental_partition_load(spark: SparkSession, landing: str, staged_table:
     prefix = f"{st.STAGING_ROOT}{staged_table}/"
     pcols = [n for n, _ in spec]
 
+    spark.createDataFrame([], HEADERS_SCHEMA).write.mode("append").parquet(f"{history}/headers")
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("path").startswith(prefix))
+        if lines.isEmpty():
+            return
         headers = st.file_headers(lines).select("path", "header")
-        headers.write.mode("append").parquet(f"{history}/headers")
-        seen = spark.read.schema("path STRING, header STRING").parquet(f"{history}/headers")
+        seen = spark.read.schema(HEADERS_SCHEMA).parquet(f"{history}/headers").union(headers)
         distinct = [r["header"] for r in seen.select("header").distinct().limit(2).collect()]
         if len(distinct) != 1:
             raise st.HeaderMismatchError(f"staged table {staged_table!r} has differing headers or none")
+        headers.write.mode("append").parquet(f"{history}/headers")
         names = st.column_names(distinct[0])
         parts = [(name, F.col(f"`{names[pos]}`")) for name, pos in spec]
         parsed = st.parse_lines(lines, names, keep=("path", "line_no"))
         rows = parsed.select("path", "line_no", partition_path(parts).alias("prt_path"),
                              *[F.col(f"`{n}`") for n in names], *[c.alias(n) for n, c in parts])
         rows.write.mode("append").partitionBy(*pcols).parquet(f"{history}/rows")
-        touched = [tuple(r) for r in rows.select(*pcols).distinct().collect()]
-        if not touched:
+        if rows.isEmpty():
             return
-        stored = spark.read.schema(rows.schema).parquet(f"{history}/rows")
-        keep = None
-        for values in touched:
-            cond = None
-            for c, v in zip(pcols, values):
-                eq = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-                cond = eq if cond is None else cond & eq
-            keep = cond if keep is None else keep | cond
-        affected = (stored.where(keep).dropDuplicates(["path", "line_no"])
-                    .drop("path", "line_no"))
+        affected = spark.read.schema(rows.schema).parquet(f"{history}/rows")
+        if pcols:
+            # An empty partition value is stored, and read back, as null.
+            touched = rows.select(*[F.nullif(F.col(c), F.lit("")).alias(f"_t_{c}") for c in pcols]).distinct()
+            affected = affected.join(touched, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in pcols], "left_semi")
+        affected = affected.dropDuplicates(["path", "line_no"]).drop("path", "line_no")
         overwrite_partitions(affected, path, pcols)
         register_table(spark, table_name, path, affected, pcols)
 

@@ -14,8 +14,10 @@ its smallest member as the next pivot and measures the distance of all others
 to it. Members within the threshold join the pivot's component. The triangle
 inequality then says which members can still link: those whose distances to
 the pivot differ by no more than the threshold, so the region splits into
-rings that recurse, with the next inner ring's members as guests. A region ends as soon as all its members are
-in one component. Candidates are always confirmed on the complete sets.
+rings that recurse. A member is a guest in the next ring out, where it meets
+that ring's members. A guest enters the rings on both sides of its own, since
+it only meets members at home there. A region ends as soon as all its members
+are in one component. Candidates are always confirmed on the complete sets.
 
 Null, empty and wordless texts have an empty set and link with nothing. Texts
 shorter than a shingle form one shingle. Repeated rows share a component.
@@ -157,12 +159,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found = _linked(measured).union(_linked(_distances(close, sets)))
         links = settle(found if links is None else links.union(found), "links")
         parts = settle(components(links), "parts")
-        # Rings are as wide as the threshold; each member is a guest in the next ring out.
+        # Rings are as wide as the threshold, so linked sets lie in the same or in adjacent rings.
         width = (100 - PERCENT) / 100
         ring = F.floor((1 - F.col("common") / F.col("whole")) / width - 1e-9)
         rings = (large.where("doc <> pivot")
                  .join(measured.withColumnsRenamed({"a": "pivot", "b": "doc"}), ["pivot", "doc"])
-                 .select("region", "doc", "n", "home", F.posexplode(F.array(ring, ring + 1)).alias("out", "ring")))
+                 .select("region", "doc", "n", "home", F.posexplode(
+                     F.when(F.col("home"), F.array(ring, ring + 1)).otherwise(F.array(ring, ring + 1, ring - 1))).alias("out", "ring")))
         members = settle(rings.select(F.xxhash64("region", "ring").alias("region"), "doc", "n",
                                       F.expr("home and out = 0").alias("home"))
                          .join(parts.withColumnRenamed("node", "doc"), "doc", "left")

@@ -26,15 +26,7 @@ def table(spark, texts, lang=lambda i: "xx"):
     return spark.createDataFrame([(i, t, lang(i), "x") for i, t in enumerate(texts)], DOC)
 
 
-def test_jaccard_join_equals_brute_force(spark):
-    base = prose(1, 80)
-    texts = [None, "", " \n", "two words", "Two WORDS", " ".join(base), " ".join(base)]
-    for i in range(24):
-        copy = list(base)
-        for k in random.Random(i).sample(range(80), 1 + i % 4):
-            copy[k] = f"edit{i}"
-        texts.append(" ".join(copy))
-    texts += [" ".join(prose(100 + i, 30) + base[:20]) for i in range(14)]
+def assert_joined_as_by_brute_force(spark, texts):
     sets = []
     for t in texts:
         w = (t or "").lower().split()
@@ -48,6 +40,28 @@ def test_jaccard_join_equals_brute_force(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_jaccard_join_equals_brute_force(spark):
+    base = prose(1, 80)
+    texts = [None, "", " \n", "two words", "Two WORDS", " ".join(base), " ".join(base)]
+    for i in range(24):
+        copy = list(base)
+        for k in random.Random(i).sample(range(80), 1 + i % 4):
+            copy[k] = f"edit{i}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(prose(100 + i, 30) + base[:20]) for i in range(14)]
+    assert_joined_as_by_brute_force(spark, texts)
+
+
+def test_jaccard_join_links_texts_that_share_paragraphs(spark):
+    rng = random.Random(23)
+    words = lambda k: ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(k)]
+    wordings = []
+    for _ in range(8):
+        paragraph = words(12)
+        wordings.append((" ".join(paragraph), " ".join(paragraph[:6] + words(6))))
+    assert_joined_as_by_brute_force(spark, [" ".join(rng.choice(w) for w in wordings) for _ in range(40)])
+
+
 def test_repeated_spans_equal_brute_force(spark):
     shared = " ".join(prose(5, 200, "abcdé"))
     texts = [None, "", "short", "z" * 900, "start " + shared + " end", " ".join(prose(6, 90)) + shared[50:700],

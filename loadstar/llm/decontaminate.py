@@ -2,13 +2,15 @@
 
 Texts become templates: numbers, capitalised words inside a sentence and units
 after a number turn into typed placeholders, and other words are lower-cased.
-Windows of template tokens are joined by hash. The values behind the
+Windows of template tokens are joined by hash. Windows with placeholders are
+joined by their exact tokens as well, and those with few other words only so.
+An item shorter than a window is one window as a whole. The values behind the
 placeholders must then map one to one: a value of the item always stands for
 the same value in the document. A document leaks an item when it holds enough
 of the item's windows.
 
-Null and empty texts match nothing. Items shorter than a window are not
-searched for. Repeated rows are reported once.
+Null and empty texts match nothing. An item of one word is found in every text
+that holds the word. Repeated rows are reported once.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ UNITS = ("mm cm m km g kg mg t l ml s min h hours minutes seconds days percent d
 
 _WORD = np.zeros(256, np.int8)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
-_SCHEMA = "id long, window long, slots array<long>"
+_SCHEMA = "id long, at long, window long, slots array<long>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -40,41 +42,62 @@ def _unit_hashes() -> np.ndarray:
     return SpanHash(data)(*spans(_WORD[data]))
 
 
-def _templates(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: owning text, hash and placeholder values of every template window."""
+def _templates(texts: list, short: list[int] | None, wanted: np.ndarray | None
+               ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Owning text, position, hash and token values of windows; see ``template_windows``."""
     units = _unit_hashes()
     for first, _, data, offsets in text_blocks(texts):
         starts, ends = spans(_WORD[data])
-        if len(starts) < WINDOW:
+        if not len(starts):
             continue
         raw = SpanHash(lower_ascii(data))(starts, ends)
+        owner = np.searchsorted(offsets, starts, "right") - 1
+        opening = np.searchsorted(starts, offsets)
+        inner = np.arange(len(starts)) > opening[owner]
         head, before = data[starts], data[np.maximum(starts - 2, 0)]
         number = (head >= 48) & (head <= 57)
-        name = (head >= 65) & (head <= 90) & (data[starts - 1] == 32) & ((_WORD[before] == 1) | (before == 44))
-        name[0] = False
-        unit = np.isin(raw, units) & np.roll(number, 1)
+        name = inner & (head >= 65) & (head <= 90) & (data[starts - 1] == 32) & ((_WORD[before] == 1) | (before == 44))
+        unit = inner & np.isin(raw, units) & np.roll(number, 1)
         kind = np.select([number, name, unit], [1, 2, 3], 0)
-        owner = np.searchsorted(offsets, starts, "right") - 1
         token = np.where(kind > 0, kind.astype(np.uint64), raw)
-        slots = np.lib.stride_tricks.sliding_window_view(np.where(kind > 0, raw, np.uint64(0)), WINDOW)
-        good = (owner[WINDOW - 1:] == owner[:-WINDOW + 1]) & ((slots == 0).sum(1) >= MIN_WORDS)
-        yield first + owner[:-WINDOW + 1][good], windows(token, WINDOW)[good], slots[good]
+        values = raw if short is not None else np.where(kind > 0, raw, np.uint64(0))
+        for n in [*(range(1, WINDOW) if short is None else short), WINDOW]:
+            if len(starts) < n:
+                continue
+            inside = owner[n - 1:] == owner[:len(owner) - n + 1]
+            if short is None and n < WINDOW:
+                inside &= np.diff(opening)[owner[:len(inside)]] == n
+            filled = np.convolve(kind > 0, np.ones(n, np.int64), "valid")
+            for tokens, good in ((token, inside & (n - filled >= MIN_WORDS)), (raw, inside & ((filled > 0) | (n < MIN_WORDS)))):
+                at = np.flatnonzero(good)
+                if not len(at):
+                    continue
+                window = windows(tokens, n)[at]
+                if wanted is not None:
+                    bit = window % np.uint64(FILTER_BITS)
+                    hit = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    at, window = at[hit], window[hit]
+                yield (first + owner[at], at - opening[owner[at]], window,
+                       np.lib.stride_tricks.sliding_window_view(values, n)[at])
 
 
-def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of an (id, text) table; ``wanted`` is a bit filter that drops windows no item has."""
+def template_windows(texts: DataFrame, short: list[int] | None = None, wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of an (id, text) table, as templates and, where they hold placeholders, as exact tokens.
+
+    Without ``short`` the texts are items: one shorter than a window is a
+    window of its own, and ``slots`` holds the values behind placeholders.
+    With it they are documents: ``short`` lists the lengths of such items,
+    ``slots`` holds all values, and the bit filter ``wanted`` drops windows no
+    item has.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["id"].to_numpy()
-            for owner, window, slots in _templates(batch["text"].tolist()):
-                if shared.value is not None:
-                    bit = window % np.uint64(FILTER_BITS)
-                    hit = (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                    owner, window, slots = owner[hit], window[hit], slots[hit]
+            for owner, at, window, slots in _templates(batch["text"].tolist(), short, shared.value):
                 if len(owner):
-                    yield pd.DataFrame({"id": ids[owner], "window": window.view(np.int64),
+                    yield pd.DataFrame({"id": ids[owner], "at": at, "window": window.view(np.int64),
                                         "slots": list(slots.view(np.int64))})
 
     return texts.select("id", F.col("text").cast("binary").alias("text")).mapInPandas(emit, _SCHEMA)
@@ -93,17 +116,18 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return doc_id, item_id and the share of the item's windows found, for every leak."""
     items = settle(template_windows(benchmark.select(F.col("item_id").alias("id"), "text")), "items")
-    size = items.groupBy("id").agg(F.countDistinct("window").alias("size")).withColumnRenamed("id", "item_id")
-    found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), _bit_filter(items))
-    pairs = settle(found.withColumnsRenamed({"id": "doc_id", "slots": "there"})
-                   .join(items.withColumnsRenamed({"id": "item_id", "slots": "here"}), "window").distinct(), "matches")
-    values = (pairs.select("doc_id", "item_id", "window", F.explode(F.arrays_zip("here", "there")).alias("v"))
-              .where("v.here <> 0").select("doc_id", "item_id", "window", "v.here", "v.there"))
+    size = items.groupBy("id").agg(F.countDistinct("at").alias("size")).withColumnRenamed("id", "item_id")
+    short = [r[0] for r in items.select(F.size("slots")).distinct().collect() if r[0] < WINDOW]
+    found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), short, _bit_filter(items))
+    pairs = settle(found.select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("there"))
+                   .join(items.withColumnsRenamed({"id": "item_id", "slots": "here"}), "window").drop("window").distinct(), "matches")
+    values = (pairs.select("doc_id", "item_id", "at", F.explode(F.arrays_zip("here", "there")).alias("v"))
+              .where("v.here <> 0").select("doc_id", "item_id", "at", "v.here", "v.there"))
     clash = (values.groupBy("doc_id", "item_id", "here").agg(F.min("there").alias("a"), F.max("there").alias("b"))
              .where("a <> b").select("doc_id", "item_id", "here"))
-    unsound = values.join(clash, ["doc_id", "item_id", "here"], "left_semi").select("doc_id", "item_id", "window")
-    return (pairs.join(unsound, ["doc_id", "item_id", "window"], "left_anti")
-            .groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n_windows")).join(size, "item_id")
+    unsound = values.join(clash, ["doc_id", "item_id", "here"], "left_semi").select("doc_id", "item_id", "at")
+    return (pairs.join(unsound, ["doc_id", "item_id", "at"], "left_anti")
+            .groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows")).join(size, "item_id")
             .withColumn("share", F.col("n_windows") / F.col("size")).where(F.col("share") >= MIN_SHARE)
             .select("doc_id", "item_id", "n_windows", "share"))
 

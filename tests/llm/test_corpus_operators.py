@@ -101,6 +101,14 @@ def test_leaks_are_found_with_other_numbers_but_not_with_clashing_ones(spark):
     assert {r["doc_id"] for r in decontaminate.leaks(table(spark, texts), items).collect()} == {0, 1}
 
 
+def test_short_items_and_items_full_of_numbers_are_found(spark):
+    items = ["What is the capital of France?", "What is 12 times 7 plus 30 minus 4 times 9 plus 11", "Who wrote Hamlet?"]
+    texts = ["First. " + items[0] + " Paris.", "Solve this: " + items[1] + ".", "Question Who wrote Hamlet", "who wrote Macbeth",
+             "What is 13 times 8 plus 31 minus 5 times 2 plus 10", "the capital of France"]
+    rows = decontaminate.leaks(table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in rows.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_quality_rules_count_and_reject(spark):
     texts = [None, "", "one two three one two three", "a b\na b\n\n#c"] + [" ".join(random.Random(i).choices(prose(1, 16), k=60)) for i in range(30)]
     texts.append(" ".join(w + "$$$" for w in random.Random(99).choices(prose(1, 16), k=60)))

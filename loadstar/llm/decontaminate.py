@@ -6,8 +6,10 @@ Windows of template tokens are joined by hash. Windows with placeholders are
 joined by their exact tokens as well, and those with few other words only so.
 An item shorter than a window is one window as a whole. The values behind the
 placeholders must then map one to one: a value of the item always stands for
-the same value in the document. A document leaks an item when it holds enough
-of the item's windows.
+the same value in one copy of the item. A document may hold several copies, so
+matches belong together only if they are shifted alike against the item, up to
+a window's length. A document leaks an item when it holds enough of the item's
+windows, in all copies together or at a single shift.
 
 Null and empty texts match nothing. An item of one word is found in every text
 that holds the word. Repeated rows are reported once.
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstar.llm.tables import read_table, settle
@@ -119,15 +121,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     size = items.groupBy("id").agg(F.countDistinct("at").alias("size")).withColumnRenamed("id", "item_id")
     short = [r[0] for r in items.select(F.size("slots")).distinct().collect() if r[0] < WINDOW]
     found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), short, _bit_filter(items))
-    pairs = settle(found.select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("there"))
-                   .join(items.withColumnsRenamed({"id": "item_id", "slots": "here"}), "window").drop("window").distinct(), "matches")
-    values = (pairs.select("doc_id", "item_id", "at", F.explode(F.arrays_zip("here", "there")).alias("v"))
-              .where("v.here <> 0").select("doc_id", "item_id", "at", "v.here", "v.there"))
-    clash = (values.groupBy("doc_id", "item_id", "here").agg(F.min("there").alias("a"), F.max("there").alias("b"))
-             .where("a <> b").select("doc_id", "item_id", "here"))
-    unsound = values.join(clash, ["doc_id", "item_id", "here"], "left_semi").select("doc_id", "item_id", "at")
-    return (pairs.join(unsound, ["doc_id", "item_id", "at"], "left_anti")
-            .groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows")).join(size, "item_id")
+    matches = (found.select(F.col("id").alias("doc_id"), F.col("at").alias("place"), "window", F.col("slots").alias("there"))
+               .join(items.withColumnsRenamed({"id": "item_id", "slots": "here"}), "window")
+               .select("doc_id", "item_id", "at", (F.col("place") - F.col("at")).alias("offset"), "here", "there"))
+    pair = Window.partitionBy("doc_id", "item_id")
+    jump = F.col("offset") - F.lag("offset").over(pair.orderBy("offset")) > WINDOW
+    matches = (matches.repartition("doc_id", "item_id").distinct().withColumn("jump", F.coalesce(jump.cast("int"), F.lit(0)))
+               .withColumn("copy", F.sum("jump").over(pair.orderBy("offset"))))
+    values = matches.select("doc_id", "item_id", "at", "offset", "copy",
+                            F.explode(F.expr("filter(arrays_zip(here, there), v -> v.here <> 0) || array(null)")).alias("v"))
+    value = lambda within: Window.partitionBy("doc_id", "item_id", within, "v.here")
+    clash = lambda within: F.coalesce(
+        F.min("v.there").over(value(within)) != F.max("v.there").over(value(within)), F.lit(False))
+    windows_found = (values.withColumn("torn", clash("offset")).withColumn("mixed", clash("copy"))
+                     .groupBy("doc_id", "item_id", "offset", "at").agg(F.max("torn").alias("torn"), F.max("mixed").alias("mixed")))
+    return (windows_found.groupBy("doc_id", "item_id", "offset")
+            .agg(F.count_if(~F.col("torn")).alias("aligned"), F.collect_set(F.when(~F.col("mixed"), F.col("at"))).alias("sound"))
+            .groupBy("doc_id", "item_id")
+            .agg(F.greatest(F.max("aligned"), F.size(F.array_distinct(F.flatten(F.collect_list("sound"))))).alias("n_windows"))
+            .join(size, "item_id")
             .withColumn("share", F.col("n_windows") / F.col("size")).where(F.col("share") >= MIN_SHARE)
             .select("doc_id", "item_id", "n_windows", "share"))
 

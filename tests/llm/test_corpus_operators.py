@@ -109,6 +109,15 @@ def test_short_items_and_items_full_of_numbers_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["share"]) for r in rows.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_each_copy_of_an_item_has_its_own_numbers(spark):
+    item = "a shop sells 12 red apples and 30 green pears to 45 people in 7 days before it closes for 3 weeks"
+    other = item.replace("12", "80").replace("30", "81").replace("45", "82").replace("7", "83").replace(" 3 ", " 84 ")
+    third = other.replace("8", "5")
+    texts = [item + ". " + other, other + ". " + " ".join(prose(3, 40)) + " " + third, item + ". " + item]
+    rows = decontaminate.leaks(table(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r["doc_id"]: r["share"] for r in rows.collect()} == {0: 1.0, 1: 1.0, 2: 1.0}
+
+
 def test_quality_rules_count_and_reject(spark):
     texts = [None, "", "one two three one two three", "a b\na b\n\n#c"] + [" ".join(random.Random(i).choices(prose(1, 16), k=60)) for i in range(30)]
     texts.append(" ".join(w + "$$$" for w in random.Random(99).choices(prose(1, 16), k=60)))

@@ -1,7 +1,9 @@
 """Find the licence of every file, from its own text or the nearest folder above.
 
-Lines that speak of a licence are compared with short templates by the cosine
-of their TF-IDF vectors. A file takes its best matching line. Files without a
+Passages that speak of a licence are compared with templates by the cosine of
+their TF-IDF vectors: lines, paragraphs, comments and the whole file, against
+identifiers, common headers and full licence texts. A version must be named to
+be reported. A file takes its best matching passage. Files without a
 match inherit from licence files (``LICENSE``, ``COPYING``, ``NOTICE``): the
 nearest folder on their path that holds one decides, ties going to the better
 match and then to the name.
@@ -13,60 +15,122 @@ never inherit. Repeated rows are reported alike.
 from __future__ import annotations
 
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_COSINE = 0.6
-#: Statements that name a licence, by licence identifier.
-TEMPLATES = {
-    "MIT": "Released under the MIT License",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD 3-Clause license",
-    "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-}
+#: Full texts share their legal vocabulary, so they must match more closely.
+MIN_TEXT_COSINE = 0.9
+TEXTS = Path(__file__).parent / "licences"
+#: Names of licences, each with the versions it is known in; the first part builds the identifier.
+NAMES = {
+    "Apache": (("Apache License", "Apache"), ("1.0", "1.1", "2.0")),
+    "GPL": (("GNU General Public License", "GNU GPL", "GPL"), ("1.0", "2.0", "3.0")),
+    "LGPL": (("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"), ("2.0", "2.1", "3.0")),
+    "AGPL": (("GNU Affero General Public License", "GNU AGPL", "AGPL"), ("1.0", "3.0")),
+    "MPL": (("Mozilla Public License", "MPL"), ("1.0", "1.1", "2.0")),
+    "GFDL": (("GNU Free Documentation License", "GFDL"), ("1.1", "1.2", "1.3")),
+    "EPL": (("Eclipse Public License", "EPL"), ("1.0", "2.0")),
+} | {f"CC-{kind}": ((f"CC {kind}", "Creative Commons " + name), ("1.0", "2.0", "2.5", "3.0", "4.0")) for kind, name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()}
+#: Licences without versions, and headers worded in their own way.
+STATEMENTS = [
+    ("MIT", "MIT License"), ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"), ("ISC", "ISC License"), ("Unlicense", "The Unlicense"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD 3-Clause license"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-2-Clause", "Use of this source code is governed by a BSD 2-Clause license"), ("BSD-2-Clause", "BSD 2-Clause License"),
+]
+_SPDX = ["MIT", "ISC", "Unlicense", "BSL-1.0", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause"]
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+_HINT = re.compile(r"licen[cs]e|copyright|spdx|permission|redistribution", re.I)
+_COMMENT = re.compile(r"/\*.*?\*/|<!--.*?-->|(?:^[ \t]*(?:#|//|--|;|%).*(?:\n|\Z))+", re.S | re.M)
 
 
 def _tokens(text: str) -> list[str]:
-    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    """Lower-case words and version numbers; 'v2', '2' and '2.0' are the same version."""
+    found = re.findall(r"\d+(?:\.\d+)*|\w+", re.sub(r"\bv(?=\d)", "", text.lower()))
+    return [t.removesuffix(".0") for t in found]
 
 
-def _vectors() -> tuple[list[tuple[str, str, float]], dict[str, float]]:
-    """Unit TF-IDF vectors of the templates, and the weight of every term."""
-    counts = {name: Counter(_tokens(t)) for name, t in TEMPLATES.items()}
-    seen = Counter(term for c in counts.values() for term in c)
-    idf = {term: math.log((1 + len(counts)) / (1 + n)) + 1 for term, n in seen.items()}
-    rows = []
-    for name, c in counts.items():
-        norm = math.sqrt(sum((n * idf[t])**2 for t, n in c.items()))
-        rows += [(name, t, n * idf[t] / norm) for t, n in c.items()]
-    return rows, idf
+def _templates() -> list[tuple[str, str, bool]]:
+    """Licence identifier, text and whether it is a full licence text."""
+    out = [(name, text, False) for name, text in STATEMENTS]
+    spdx = list(_SPDX)
+    for family, (names, versions) in NAMES.items():
+        spdx += [f"{family}-{v}" for v in versions]
+        for name in names:
+            # A name without its version is reported as such.
+            out += [(family, f"{lead}{name}", False) for lead in ("", "Licensed under the ") if " " in name]
+            for v in versions:
+                out += [(f"{family}-{v}", text.format(name, v), False) for text in (
+                    "{} {}", "{} version {}", "Licensed under the {}, version {}", "Licensed under {} {}",
+                    "This work is licensed under the {}, version {}", "This work is subject to the terms of the {}, version {}")]
+    out += [(name, f"SPDX-License-Identifier: {name}", False) for name in spdx]
+    return out + [(path.stem, path.read_text(), True) for path in sorted(TEXTS.glob("*.txt"))]
+
+
+class Matcher:
+    """Compares passages with all templates by the cosine of their TF-IDF vectors."""
+
+    def __init__(self):
+        self._templates = [(name, Counter(_tokens(text)), full) for name, text, full in _templates()]
+        seen = Counter(term for _, counts, _ in self._templates for term in counts)
+        total = 1 + len(self._templates)
+        self._idf = {term: math.log(total / (1 + n)) + 1 for term, n in seen.items()}
+        self._unseen = math.log(total) + 1
+        self._with_term = defaultdict(list)
+        for i, (_, counts, _) in enumerate(self._templates):
+            for term, w in self._vector(counts).items():
+                self._with_term[term].append((i, w))
+        self._versions = [{t for t in counts if t[0].isdigit()} if not full else set() for _, counts, full in self._templates]
+
+    def _vector(self, counts: Counter) -> dict[str, float]:
+        weights = {t: (1 + math.log(n)) * self._idf.get(t, self._unseen) for t, n in counts.items()}
+        norm = math.sqrt(sum(w * w for w in weights.values()))
+        return {t: w / norm for t, w in weights.items()}
+
+    def passage(self, text: str) -> tuple[bool, float, str] | None:
+        """Whether the best match names a version, its cosine and its licence."""
+        counts, dots = Counter(_tokens(text)), defaultdict(float)
+        for term, w in self._vector(counts).items():
+            for i, v in self._with_term.get(term, ()):
+                dots[i] += w * v
+        return max(((self._templates[i][0] not in NAMES, round(dot, 9), self._templates[i][0]) for i, dot in dots.items()
+                    if dot >= (MIN_TEXT_COSINE if self._templates[i][2] else MIN_COSINE) and self._versions[i] <= counts.keys()),
+                   default=None)
+
+    def text(self, text: str | None) -> tuple[bool, float, str] | None:
+        """The best match among a text's lines, paragraphs, comments and the whole of it."""
+        if not text or not _HINT.search(text):
+            return None
+        parts = {text, *text.split("\n"), *re.split(r"\n\W*\n", text), *_COMMENT.findall(text)}
+        return max(filter(None, (self.passage(p) for p in parts if _HINT.search(p))), default=None)
 
 
 def _own_licences(files: DataFrame) -> DataFrame:
-    """The best template per file id, from its licence lines."""
-    rows, idf = _vectors()
-    templates = files.sparkSession.createDataFrame(
-        [(n, t, w, idf[t]) for n, t, w in rows], "license string, term string, weight double, idf double")
-    lines = (files.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .where(F.col("line").rlike(r"(?i)licen[cs]e|copyright|spdx")))
-    terms = (lines.select("id", "line_no", F.explode(F.split(F.lower("line"), r"[^\p{L}\p{N}]+")).alias("term"))
-             .where("term <> ''").groupBy("id", "line_no", "term").agg(F.count("*").alias("tf")))
-    unseen = math.log(1 + len(TEMPLATES)) + 1
-    weights = F.broadcast(templates.select("term", "idf").distinct())
-    terms = terms.join(weights, "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(unseen)))
-    norm = terms.groupBy("id", "line_no").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    dots = (terms.join(F.broadcast(templates.drop("idf")), "term").groupBy("id", "line_no", "license")
-            .agg(F.sum(F.col("w") * F.col("weight")).alias("dot")))
-    return (dots.join(norm, ["id", "line_no"]).withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
-            .where(F.col("cosine") >= MIN_COSINE).groupBy("id")
-            .agg(F.max(F.struct("cosine", "license")).alias("best")).select("id", "best.*"))
+    """The best template per file id, from its own text."""
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matcher = Matcher()
+        for batch in batches:
+            found = [(i, *best[1:], best[0]) for i, best in zip(batch["id"], map(matcher.text, batch["text"])) if best]
+            yield pd.DataFrame(found, columns=["id", "cosine", "license", "exact"])
+
+    kind = files.schema["id"].dataType.simpleString()
+    return (files.select("id", "text").mapInPandas(match, f"id {kind}, cosine double, license string, exact boolean")
+            .groupBy("id").agg(F.max(F.struct("exact", "cosine", "license")).alias("best"))
+            .select("id", "best.cosine", "best.license"))
 
 
 def scan_licences(files: DataFrame) -> DataFrame:

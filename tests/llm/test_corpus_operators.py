@@ -146,6 +146,18 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert {r["id"]: r["license"] for r in got} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: "CC-BY-NC-4.0", 4: "MIT", 5: "MIT", 6: None}
 
 
+def test_licences_are_known_by_identifier_header_and_full_text(spark):
+    full = {p.stem: p.read_text() for p in license_scan.TEXTS.glob("*.txt")}
+    apache = "/*\n * Licensed under the Apache License,\n * Version 2.0 (the \"License\");\n */\nint x;"
+    want = [(t, name) for name, t in full.items()] + [
+        ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"), ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("Mozilla Public License Version 2.0", "MPL-2.0"), ("GNU General Public License, version 2", "GPL-2.0"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "MIT"), (apache, "Apache-2.0"),
+        ("Apache License", "Apache"), ("You need a license to drive the car of the company in the city.", None)]
+    files = spark.createDataFrame([(i, f"{i}/LICENSE", t) for i, (t, _) in enumerate(want)], "id long, path string, text string")
+    assert {r["id"]: r["license"] for r in license_scan.scan_licences(files).collect()} == {i: n for i, (_, n) in enumerate(want)}
+
+
 def test_shards_are_even_and_stable():
     names = tuple("abcdefg")
     before, after = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)

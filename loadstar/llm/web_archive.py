@@ -5,13 +5,14 @@ some length, the one with the smallest id is written as a response; the others
 are written as revisits that carry their own headers and name that response.
 Reading joins them again, and every payload is checked against its digest.
 
-Null pages have an empty payload. Short payloads are always stored in full.
+Null pages have an empty payload, and null urls no header. Short payloads are always stored in full.
 Rows that repeat the smallest page id are all responses.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,11 +36,13 @@ def write_archive(pages: DataFrame, path: str) -> None:
              .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     rows = pages.join(first, "digest", "left").withColumn("again", F.expr("coalesce(page_id <> first, page_id is null and first is not null)"))
     line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
-    target = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")
+    # Line breaks are percent-encoded; a url's own %0A and %0D get one more level, so that reading is exact.
+    target = F.regexp_replace("url", "%((?:25)*0[AD])", "%25$1")
+    target = F.replace(F.replace(target, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     record = F.concat(
         F.lit("WARC/1.1"), line("WARC-Type", F.when(F.col("again"), "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
-        line("WARC-Target-URI", target),
+        F.coalesce(line("WARC-Target-URI", target), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(F.col("again"), line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">")))
                ).otherwise(""),
@@ -49,6 +52,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
     rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
+def _read_target(text: str | None) -> str | None:
+    """Undo the encoding of line breaks in a url; a missing header is a null url."""
+    plain = {"A": "\n", "D": "\r"}
+    return text and re.sub("%((?:25)*)0([AD])", lambda m: f"%{m[1][2:]}0{m[2]}" if m[1] else plain[m[2]], text)
+
+
 def parse_records(data: bytes) -> Iterator[tuple]:
     """Read the records of one WARC file, by their content lengths."""
     at, end = 0, END.encode()
@@ -57,7 +66,7 @@ def parse_records(data: bytes) -> Iterator[tuple]:
         head = dict(x.split(": ", 1) for x in data[at:body - len(end)].decode().split("\r\n")[1:])
         size = int(head["Content-Length"])
         page, refers = (head.get(k, "")[10:-1] for k in ("WARC-Record-ID", "WARC-Refers-To"))
-        yield (int(page) if page else None, head["WARC-Target-URI"], head["WARC-Type"], int(refers) if refers else None,
+        yield (int(page) if page else None, _read_target(head.get("WARC-Target-URI")), head["WARC-Type"], int(refers) if refers else None,
                head["WARC-Payload-Digest"].removeprefix("sha256:"), size, data[body:body + size])
         at = body + size + len(end)
 

@@ -94,6 +94,13 @@ def test_archive_stores_shared_payloads_once(spark, tmp_path):
     assert {k: r["refers_to"] for k, r in got.items()} == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: None}
 
 
+def test_archive_keeps_urls_exactly(spark, tmp_path):
+    urls = [None, "", "http://a/b?c=%20d", "a\nb\r\n\r\nc", "a%0Ab%250D%0a\n", " x: y "]
+    pages = spark.createDataFrame([(i, u, "page") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    web_archive.write_archive(pages, str(tmp_path / "a"))
+    assert {r["page_id"]: r["url"] for r in web_archive.read_archive(spark, str(tmp_path / "a")).collect()} == dict(enumerate(urls))
+
+
 def test_leaks_are_found_with_other_numbers_but_not_with_clashing_ones(spark):
     item = "a farmer sells 12 apples to his neighbour and then buys 12 pears from the old market near the river"
     texts = ["so " + item, item.replace("12", "77"), item.replace("12 apples", "5 apples"), " ".join(prose(3, 60)), None, ""]

@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.tables import read_table
+from loadstar.session import work_folder
 
 SLOTS = 65537
+PARTS = 4
+RECORDS_PER_FILE = 100_000
 SHARDS = tuple(f"shard-{i:03d}" for i in range(128))
 
 
@@ -45,6 +48,17 @@ def assign_shards(docs: DataFrame, shards: tuple[str, ...] = SHARDS, slots: int
     return placed.join(F.broadcast(table), "slot").select(*placed.columns, "shard")
 
 
+def write_shards(docs: DataFrame, path: str, shards: tuple[str, ...] = SHARDS, slots: int = SLOTS,
+                 records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write whole documents to one folder per shard; large shards are written by several tasks, in several files."""
+    part = F.pmod(F.xxhash64("slot", "doc_id"), F.lit(PARTS))
+    (assign_shards(docs, shards, slots).repartition("shard", part)
+     .write.partitionBy("shard").option("maxRecordsPerFile", records_per_file).parquet(path))
+
+
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Give every document its shard."""
-    return assign_shards(read_table(spark, base_dir, "documents").select("doc_id", "source"))
+    """Write all documents by shard and read them back."""
+    docs = read_table(spark, base_dir, "documents")
+    path = work_folder(spark, "shards")
+    write_shards(docs, path)
+    return spark.read.schema(assign_shards(docs).schema).parquet(path)

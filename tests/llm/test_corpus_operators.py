@@ -172,6 +172,14 @@ def test_shards_are_even_and_stable():
     assert sum(x != y for x, y in zip(before, after) if x != "g") < 1009 // 4
 
 
+def test_shards_hold_whole_documents_in_several_files(spark, tmp_path):
+    docs = table(spark, [None, ""] + [f"text {i}" for i in range(60)])
+    sharding.write_shards(docs, str(tmp_path / "s"), ("a", "b"), 11, records_per_file=10)
+    got = spark.read.parquet(str(tmp_path / "s"))
+    assert sorted(map(tuple, got.select(docs.columns).collect())) == sorted(map(tuple, docs.collect()))
+    assert all(len(list((tmp_path / "s" / f"shard={x}").glob("*.parquet"))) > 1 for x in "ab")
+
+
 @pytest.mark.parametrize("run", [
     lambda d, s: jaccard_join.near_duplicates(d), lambda d, s: repeated_spans.remove_repeats(d),
     lambda d, s: language_id.identify(d), lambda d, s: sharding.assign_shards(d, ("a", "b"), 11),

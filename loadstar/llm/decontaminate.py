@@ -118,7 +118,9 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return doc_id, item_id and the share of the item's windows found, for every leak."""
     items = settle(template_windows(benchmark.select(F.col("item_id").alias("id"), "text")), "items")
-    size = items.groupBy("id").agg(F.countDistinct("at").alias("size")).withColumnRenamed("id", "item_id")
+    # Windows that match with other values are also counted by themselves, lest those that cannot outweigh them.
+    loose = lambda slots: F.expr(f"size(filter({slots}, v -> v = 0)) >= {MIN_WORDS}")
+    size = items.groupBy("id").agg(F.countDistinct("at").alias("size"), F.countDistinct(F.when(loose("slots"), F.col("at"))).alias("loose_size")).withColumnRenamed("id", "item_id")
     short = [r[0] for r in items.select(F.size("slots")).distinct().collect() if r[0] < WINDOW]
     found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), short, _bit_filter(items))
     matches = (found.select(F.col("id").alias("doc_id"), F.col("at").alias("place"), "window", F.col("slots").alias("there"))
@@ -128,19 +130,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     jump = F.col("offset") - F.lag("offset").over(pair.orderBy("offset")) > WINDOW
     matches = (matches.repartition("doc_id", "item_id").distinct().withColumn("jump", F.coalesce(jump.cast("int"), F.lit(0)))
                .withColumn("copy", F.sum("jump").over(pair.orderBy("offset"))))
-    values = matches.select("doc_id", "item_id", "at", "offset", "copy",
+    values = matches.select("doc_id", "item_id", "at", "offset", "copy", loose("here").alias("loose"),
                             F.explode(F.expr("filter(arrays_zip(here, there), v -> v.here <> 0) || array(null)")).alias("v"))
     value = lambda within: Window.partitionBy("doc_id", "item_id", within, "v.here")
     clash = lambda within: F.coalesce(
         F.min("v.there").over(value(within)) != F.max("v.there").over(value(within)), F.lit(False))
     windows_found = (values.withColumn("torn", clash("offset")).withColumn("mixed", clash("copy"))
-                     .groupBy("doc_id", "item_id", "offset", "at").agg(F.max("torn").alias("torn"), F.max("mixed").alias("mixed")))
+                     .groupBy("doc_id", "item_id", "offset", "at", "loose").agg(F.max("torn").alias("torn"), F.max("mixed").alias("mixed")))
+    most = lambda single, all_copies: F.greatest(F.max(single), F.size(F.array_distinct(F.flatten(F.collect_list(all_copies)))))
     return (windows_found.groupBy("doc_id", "item_id", "offset")
-            .agg(F.count_if(~F.col("torn")).alias("aligned"), F.collect_set(F.when(~F.col("mixed"), F.col("at"))).alias("sound"))
+            .agg(F.count_if(~F.col("torn")).alias("aligned"), F.count_if(~F.col("torn") & F.col("loose")).alias("aligned_loose"),
+                 F.collect_set(F.when(~F.col("mixed") & F.col("loose"), F.col("at"))).alias("sound_loose"),
+                 F.collect_set(F.when(~F.col("mixed"), F.col("at"))).alias("sound"))
             .groupBy("doc_id", "item_id")
-            .agg(F.greatest(F.max("aligned"), F.size(F.array_distinct(F.flatten(F.collect_list("sound"))))).alias("n_windows"))
+            .agg(most("aligned", "sound").alias("n_windows"), most("aligned_loose", "sound_loose").alias("n_loose"))
             .join(size, "item_id")
-            .withColumn("share", F.col("n_windows") / F.col("size")).where(F.col("share") >= MIN_SHARE)
+            .withColumn("share", F.greatest(F.col("n_windows") / F.col("size"), F.try_divide("n_loose", "loose_size"))).where(F.col("share") >= MIN_SHARE)
             .select("doc_id", "item_id", "n_windows", "share"))
 
 

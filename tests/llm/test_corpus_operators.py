@@ -113,7 +113,7 @@ def test_short_items_and_items_full_of_numbers_are_found(spark):
     texts = ["First. " + items[0] + " Paris.", "Solve this: " + items[1] + ".", "Question Who wrote Hamlet", "who wrote Macbeth",
              "What is 13 times 8 plus 31 minus 5 times 2 plus 10", "the capital of France"]
     rows = decontaminate.leaks(table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
-    assert {(r["doc_id"], r["item_id"], r["share"]) for r in rows.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)}
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in rows.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (4, 1, 1.0)}
 
 
 def test_each_copy_of_an_item_has_its_own_numbers(spark):

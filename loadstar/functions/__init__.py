@@ -7,7 +7,7 @@ generation; nothing evaluates Python per row.
 from loadstar.functions.numbers import parse_number, parse_whole_number
 from loadstar.functions.text import (
     split_first, strip_prefix, parent_directory, join_fields, json_string,
-    partition_path, epoch_millis_text, timestamp_text,
+    partition_path, calendar_day, epoch_millis_text, timestamp_text,
 )
 from loadstar.functions.months import (
     MONTH_ABBREVIATIONS, month_start, month_label, month_index, month_from_index,
@@ -17,7 +17,7 @@ from loadstar.functions.months import (
 __all__ = [
     "parse_number", "parse_whole_number",
     "split_first", "strip_prefix", "parent_directory", "join_fields", "json_string",
-    "partition_path", "epoch_millis_text", "timestamp_text",
+    "partition_path", "calendar_day", "epoch_millis_text", "timestamp_text",
     "MONTH_ABBREVIATIONS", "month_start", "month_label", "month_index",
     "month_from_index", "previous_month_label", "prior_december_label",
 ]

@@ -65,6 +65,13 @@ def partition_path(spec: Sequence[tuple[str, Column | str]]) -> Column:
     return F.coalesce(F.concat(*pieces), F.lit(""))
 
 
+def calendar_day(c: Column | str) -> Column:
+    """Text written YYYY-MM-DD or YYYY/MM/DD → date; any other text, and days that do not exist, → null."""
+    text = _col(c)
+    written = text.rlike(r"^[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}\z")
+    return F.when(written, F.try_to_date(F.translate(text, "/", "-"), "yyyy-MM-dd"))
+
+
 def timestamp_text(c: Column | str) -> Column:
     """Timestamp → 'yyyy-MM-ddTHH:mm:ss' (literal T, no zone, no fraction)."""
     return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss")

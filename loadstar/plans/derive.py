@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from loadstar.operators import derive as dv
 from loadstar.plans.sqltext import number
 from loadstar.session import work_folder
 from loadstar.sinks.json_lines import write_json_partitions
+from loadstar.sinks.tables import register_table
 from loadstar.sources.warehouse import read_table
 
 FEATURE_SCHEMA = ("prt_path STRING, barcode STRING, quantity DOUBLE, price DOUBLE, "
@@ -32,16 +35,24 @@ def write_features(features: DataFrame, path: str, partition_keys: tuple[str, ..
 
 
 def read_features(spark: SparkSession, path: str, partition_keys: tuple[str, ...] = ("p_date",)) -> DataFrame:
+    """Features from their files, without going through the catalog."""
     schema = FEATURE_SCHEMA + "".join(f", `{k}` STRING" for k in partition_keys)
     return spark.read.schema(schema).json(path).drop(*partition_keys)
 
 
+def publish_features(spark: SparkSession, orders: DataFrame, table_name: str, path: str) -> None:
+    """Derive the order features, write them by partition and make them queryable as ``table_name``."""
+    features = dv.discount_features(orders)
+    write_features(features, path)
+    register_table(spark, table_name, path, features.withColumn("p_date", F.lit("")), ["p_date"], fmt="json")
+
+
 def derive_table(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Derive the order feature table, write it by partition and return it read back."""
-    out = output or work_folder(spark, "order_features")
-    features = dv.discount_features(read_table(spark, base_dir, "order_lines"))
-    write_features(features, out)
-    return read_features(spark, out)
+    """Derive the order feature table, write it by partition, register it and return it."""
+    name = f"loadstar_{uuid.uuid4().hex[:12]}.order_features"
+    publish_features(spark, read_table(spark, base_dir, "order_lines"), name,
+                     output or work_folder(spark, "order_features"))
+    return spark.table(name).drop("p_date")
 
 
 DERIVE_TABLE_SQL = f"""

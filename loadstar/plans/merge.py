@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.operators import merge as mg
+from loadstar.operators.history import category_changes
 from loadstar.plans.sqltext import staged_rows
 from loadstar.session import work_folder
 from loadstar.sinks.tables import publish_version
@@ -180,3 +181,19 @@ UNION ALL
 SELECT dw_id, barcode, 'duplicate_key' AS rule FROM product_dim
 WHERE COALESCE(barcode, '') IN (SELECT COALESCE(barcode, '') FROM product_dim GROUP BY 1 HAVING COUNT(*) > 1)
 """
+
+
+def dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per barcode: the published dimension versions that hold it, and those that changed its category."""
+    return category_changes(read_table(spark, base_dir, "product_dim_versions"))
+
+
+DIMENSION_HISTORY_SQL = """
+WITH v AS (SELECT COALESCE(barcode, '') AS barcode, version, category FROM product_dim_versions
+           QUALIFY row_number() OVER (PARTITION BY COALESCE(barcode, ''), version ORDER BY dw_id DESC) = 1),
+c AS (SELECT barcode, category, lag(category) OVER w AS before, row_number() OVER w AS nth
+      FROM v WINDOW w AS (PARTITION BY barcode ORDER BY version))
+SELECT barcode, COUNT(*) AS versions,
+       COUNT(*) FILTER (WHERE nth > 1 AND category IS DISTINCT FROM before) AS category_changes
+FROM c GROUP BY barcode
+"""

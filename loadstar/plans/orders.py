@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstar.operators import baskets as bk
+from loadstar.operators import demand as dm
 from loadstar.operators import derive as dv
 from loadstar.operators import orders as od
 from loadstar.plans.sqltext import number, p_date
@@ -139,3 +141,23 @@ def sql_query(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = {n: read_table(spark, base_dir, n) for n in ("order_lines", "user_activity", "product_dim")}
     return run_sql(spark, DAILY_CATEGORY_ACTIVITY_SQL, tables)
 
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products found in one order, with how much more often than by chance."""
+    return bk.bought_together(read_table(spark, base_dir, "order_lines"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, barcode FROM order_lines WHERE order_id <> '' AND barcode <> ''),
+c AS (SELECT barcode, COUNT(*) AS orders FROM b GROUP BY 1),
+p AS (SELECT x.barcode AS barcode_a, y.barcode AS barcode_b, COUNT(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.barcode < y.barcode GROUP BY 1, 2)
+SELECT p.barcode_a, p.barcode_b, p.orders, ca.orders AS orders_a, cb.orders AS orders_b,
+       p.orders * (SELECT COUNT(DISTINCT order_id) FROM b) / (ca.orders::DOUBLE * cb.orders) AS lift
+FROM p JOIN c ca ON ca.barcode = p.barcode_a JOIN c cb ON cb.barcode = p.barcode_b
+"""
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantity per warehouse and day of the latest week, forecast from the days before it, with what was sold."""
+    return dm.forecast_week(dm.daily_quantities(_orders(spark, base_dir)))

@@ -279,6 +279,11 @@ def report_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(name).select(*rp.STORE_KEY, "data")
 
 
+def report_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores that this run's reports change, add or drop inside reports already stored."""
+    return rp.restatements(read_table(spark, base_dir, "report_store"), scorecard_reports(spark, base_dir))
+
+
 def series_uniqueness_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series values found on more than one sheet row."""
     long = sc.unpivot_scorecard(_cells(spark, base_dir))

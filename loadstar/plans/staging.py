@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from loadstar.functions.numbers import parse_whole_number
 from loadstar.functions.text import partition_path
-from loadstar.plans.sqltext import staged_rows, whole
+from loadstar.plans.sqltext import csv_fields, staged_rows, whole
 from loadstar.session import work_folder
 from loadstar.sinks.delimited import read_delimited_lines, write_delimited
-from loadstar.sinks.tables import overwrite_partitions, register_table
+from loadstar.sinks.tables import overwrite_partitions, publish_version, register_table
 from loadstar.sources import files as fl
 from loadstar.sources import staging as st
 from loadstar.sources.warehouse import read_table
@@ -22,6 +22,8 @@ ACTIVITY_TABLE = "d_user_activity"
 ACTIVITY_COLUMNS = ["user_id", "day", "platform", "city", "X_5", "visits", "stay_seconds"]
 # The activity table is partitioned by its day field (position 1).
 ACTIVITY_SPEC = (("p_date", 1),)
+# Staged tables that are merged by the key in their first field.
+KEYED_TABLES = ("d_product_category",)
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,20 +116,17 @@ def load_partitions(spark: SparkSession, lines: DataFrame, staged_table: str, ta
     return loaded.columns
 
 
-def _activity_table(spark: SparkSession, base_dir: str) -> tuple[str, str]:
-    """Publish the stored activity table as a fresh catalog table; return (name, path)."""
-    root = work_folder(spark, "activity")
-    database = f"loadstar_{uuid.uuid4().hex[:12]}"
-    name = f"{database}.{ACTIVITY_TABLE}"
-    stored = read_table(spark, base_dir, "user_activity")
-    overwrite_partitions(stored, f"{root}/{ACTIVITY_TABLE}", ["p_date"])
-    register_table(spark, name, f"{root}/{ACTIVITY_TABLE}", stored, ["p_date"])
-    return name, f"{root}/{ACTIVITY_TABLE}"
+def publish_activity(spark: SparkSession, stored: DataFrame, name: str, path: str) -> None:
+    """Publish stored activity rows as the partitioned catalog table ``name``."""
+    overwrite_partitions(stored, path, ["p_date"])
+    register_table(spark, name, path, stored, ["p_date"])
 
 
 def partition_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the staged activity files into the activity table and return the table."""
-    name, path = _activity_table(spark, base_dir)
+    name = f"loadstar_{uuid.uuid4().hex[:12]}.{ACTIVITY_TABLE}"
+    path = work_folder(spark, ACTIVITY_TABLE)
+    publish_activity(spark, read_table(spark, base_dir, "user_activity"), name, path)
     load_partitions(spark, _lines(spark, base_dir), ACTIVITY_TABLE, name, path, ACTIVITY_SPEC)
     return spark.table(name).select("prt_path", *ACTIVITY_COLUMNS, "p_date")
 
@@ -144,6 +143,26 @@ FROM s
 """
 
 
+def activity_after_load(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The activity table as ``partition_load`` leaves it, without writing it.
+
+    Stored rows of the days that the staged files bring are replaced; those
+    days are few, so the stored table is neither copied nor shuffled.
+    """
+    staged = st.read_staged_table(lines, ACTIVITY_TABLE, keep=())
+    fresh = staged.select(partition_path([("p_date", F.col("day"))]).alias("prt_path"), *ACTIVITY_COLUMNS,
+                          F.col("day").alias("p_date"))
+    day = F.nullif(F.col("p_date"), F.lit(""))
+    kept = (stored.withColumn("p_date", day)
+            .join(fresh.select(F.col("p_date").alias("_day")).distinct(), F.col("p_date").eqNullSafe(F.col("_day")),
+                  "left_anti"))
+    return kept.select(*fresh.columns).unionByName(fresh)
+
+
+def loaded_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_after_load(read_table(spark, base_dir, "user_activity"), _lines(spark, base_dir))
+
+
 def activity_summary(activity: DataFrame) -> DataFrame:
     """Per partition day: rows, distinct users and total whole-number visits."""
     return activity.groupBy("p_date").agg(
@@ -152,8 +171,8 @@ def activity_summary(activity: DataFrame) -> DataFrame:
 
 
 def activity_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dashboard feed over the freshly loaded activity table."""
-    return activity_summary(partition_load(spark, base_dir))
+    """Dashboard feed over the activity table with the staged files loaded."""
+    return activity_summary(loaded_activity(spark, base_dir))
 
 
 ACTIVITY_DAILY_SUMMARY_SQL = f"""
@@ -179,3 +198,29 @@ SELECT prt_path AS directory, concat_ws(chr(1), """ + ", ".join(
     f"COALESCE({c}, '')" for c in ACTIVITY_COLUMNS) + """) AS line
 FROM user_activity
 """
+
+
+def staged_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the staged lines that a load would silently change to a quarantine table, and return it.
+
+    The staged files stay as they are.
+    """
+    name = f"loadstar_{uuid.uuid4().hex[:12]}.staged_row_quarantine"
+    publish_version(spark, st.doubtful_rows(_lines(spark, base_dir), KEYED_TABLES), name,
+                    work_folder(spark, "staged_row_quarantine"))
+    return spark.table(name)
+
+
+STAGED_ROW_QUARANTINE_SQL = f"""
+WITH l AS (SELECT regexp_extract(path, '(?:^|/)stg\\.db/([^/]+)', 1) AS table_name, path, line_no,
+                  regexp_replace(line, '\\r$', '') AS line, {csv_fields('line')} AS fields FROM staged_lines),
+d AS (SELECT * FROM l WHERE line_no >= 1 AND line <> ''),
+k AS (SELECT *, COALESCE(fields[1], '') AS key FROM d WHERE table_name = 'd_product_category')
+SELECT d.table_name, d.path, d.line_no, 'field_count' AS reason, d.line
+FROM d JOIN l h ON h.path = d.path AND h.line_no = 0 WHERE len(d.fields) <> len(h.fields)
+UNION ALL
+SELECT table_name, path, line_no, 'missing_key', line FROM k WHERE key = ''
+UNION ALL
+SELECT table_name, path, line_no, 'repeated_key', line FROM k
+WHERE key <> '' AND key IN (SELECT key FROM k GROUP BY key HAVING COUNT(*) > 1)
+"""

@@ -15,8 +15,10 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote_path(path: str) -> str:
@@ -98,3 +100,48 @@ def publish_version(spark: SparkSession, df: DataFrame, name: str, table_root: s
     else:
         spark.sql(f"CREATE TABLE {name} ({_ddl(df)}) USING {fmt} LOCATION '{_quote_path(path)}'")
     return path
+
+
+class VersionedTable:
+    """A table published version by version, which can drop the versions it has superseded.
+
+    Only folders that this object wrote are ever deleted. Versions that other
+    runs published, and files that lie beside them, stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, table_root: str):
+        self.spark, self.name, self.root = spark, name, table_root
+        self._written: dict[int, str] = {}
+
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Write the next version, point the table at it, and return its number."""
+        latest = max(self._written, default=0)
+        number = latest + 1 if version is None else version
+        if number <= latest:
+            raise ValueError(f"version {number} does not follow version {latest}")
+        self._written[number] = publish_version(self.spark, df, self.name, self.root)
+        return number
+
+    def versions(self) -> DataFrame:
+        """(version, rows, kept) of every version that is still stored; only the current one is kept."""
+        current = max(self._written)
+        counts = [self.spark.read.parquet(path).agg(F.count("*").alias("rows"))
+                  .select(F.lit(number).alias("version"), "rows", F.lit(number == current).alias("kept"))
+                  for number, path in self._written.items()]
+        return reduce(DataFrame.union, counts)
+
+    def expire(self) -> DataFrame:
+        """Delete the files of all superseded versions; return the versions found before, as ``versions`` does.
+
+        A version is forgotten only once its files are gone, so a run that was
+        cut short can be repeated.
+        """
+        found = self.spark.createDataFrame(self.versions().collect(), "version int, rows long, kept boolean")
+        current = max(self._written)
+        for number in [n for n in self._written if n != current]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._written[number])
+            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if not files.delete(path, True) and files.exists(path):
+                raise OSError(f"version {number} of {self.name} could not be deleted")
+            del self._written[number]
+        return found

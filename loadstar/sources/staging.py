@@ -22,6 +22,10 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# One field and the comma that ends it: quoted text (a doubled quote inside) or anything up to a comma.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+
 class HeaderMismatchError(ValueError):
     """Staged files of one table disagree on their header (or there are none)."""
 
@@ -66,6 +70,12 @@ def column_names(header: str) -> list[str]:
             for i, name in enumerate(header.split(","), start=1)]
 
 
+def field_count(text: Column | str) -> Column:
+    """Fields of a CSV line as written: trailing empty ones count, and a quoted comma separates nothing."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_count(F.concat(text, F.lit(",")), F.lit(_FIELD))
+
+
 def header_columns(lines: DataFrame) -> DataFrame:
     """For each distinct (table_name, header): one row per field with its name."""
     headers = file_headers(lines).select("table_name", "header").distinct()
@@ -138,3 +148,27 @@ def staged_lines_from_files(spark, warehouse_root: str, staging_folder: str = "s
             .select(relative.alias("path"),
                     (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int").alias("line_no"),
                     "line", "file_mtime"))
+
+
+def doubtful_rows(lines: DataFrame, keyed_tables: tuple[str, ...]) -> DataFrame:
+    """Data lines that a load would silently pad, cut or collapse: one row per line and reason.
+
+    ``field_count``: the line has more or fewer fields than its file's header.
+    In ``keyed_tables``, whose first field is the key, ``missing_key``: the key is
+    empty; ``repeated_key``: another line of the table has the same key.
+    Returns (table_name, path, line_no, reason, line).
+    """
+    texts = lines.select(F.regexp_extract("path", r"(?:^|/)stg\.db/([^/]+)", 1).alias("table_name"),
+                         "path", "line_no", without_cr("line").alias("line")).where("table_name <> ''")
+    data = texts.where("line_no >= 1 AND line <> ''")
+    headers = texts.where("line_no = 0").select("path", field_count("line").alias("_fields"))
+    uneven = (data.join(headers, "path").where(field_count("line") != F.col("_fields"))
+              .select(*data.columns, F.lit("field_count").alias("reason")))
+    key = F.coalesce(F.from_csv("line", "k STRING", CSV_OPTIONS)["k"], F.lit(""))
+    keyed = data.where(F.col("table_name").isin(*keyed_tables)).withColumn("_key", key)
+    missing = keyed.where("_key = ''").select(*data.columns, F.lit("missing_key").alias("reason"))
+    shared = (keyed.where("_key <> ''").groupBy("table_name", "_key").agg(F.count("*").alias("_n"))
+              .where("_n > 1").select("table_name", "_key"))
+    repeated = (keyed.join(shared, ["table_name", "_key"], "left_semi")
+                .select(*data.columns, F.lit("repeated_key").alias("reason")))
+    return uneven.union(missing).union(repeated).select("table_name", "path", "line_no", "reason", "line")

@@ -12,7 +12,7 @@ import pytest
 from loadstar.session import build_session
 
 TABLES = ["order_lines", "user_activity", "staged_lines", "product_dim", "sheet_cells", "entity_groups",
-          "report_store", "scheduler_graph", "authors", "books"]
+          "report_store", "scheduler_graph", "authors", "books", "product_dim_versions"]
 
 
 @pytest.fixture(scope="session")

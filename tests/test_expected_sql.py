@@ -7,10 +7,12 @@ import pytest
 from loadstar.plans import derive as dv
 from loadstar.plans import merge as mg
 from loadstar.plans import orders as od
+from loadstar.plans import refresh as rf
 from loadstar.plans import relations as rl
 from loadstar.plans import reports as rp
 from loadstar.plans import scorecard as sc
 from loadstar.plans import staging as st
+from loadstar.plans import visitors as vs
 
 from conftest import as_bag, duck
 
@@ -64,6 +66,12 @@ CASES = [
     (mg.merge_new_rows, mg.MERGE_NEW_ROWS_SQL),
     (mg.surrogate_keys, mg.SURROGATE_KEYS_SQL),
     (mg.partition_offsets, mg.PARTITION_OFFSETS_SQL),
+    (mg.dimension_history, mg.DIMENSION_HISTORY_SQL),
+    (st.staged_row_quarantine, st.STAGED_ROW_QUARANTINE_SQL),
+    (od.bought_together, od.BOUGHT_TOGETHER_SQL),
+    (vs.activity_retention, vs.ACTIVITY_RETENTION_SQL),
+    (vs.visit_conversion, vs.VISIT_CONVERSION_SQL),
+    (rf.warehouse_refresh, rf.WAREHOUSE_REFRESH_SQL),
 ]
 
 

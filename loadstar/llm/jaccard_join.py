@@ -9,18 +9,23 @@ demands bounds how many of a set's own shingles a partner can lack, and the
 set is replicated to that many regions and one more. Two linked sets
 therefore always meet in a region.
 
-*Recursion.* A small region compares its members directly. A larger one takes
-its smallest member as the next pivot and measures the distance of all others
-to it. Members within the threshold join the pivot's component. The triangle
-inequality then says which members can still link: those whose distances to
-the pivot differ by no more than the threshold, so the region splits into
-rings that recurse. A member is a guest in the next ring out, where it meets
-that ring's members. A guest enters the rings on both sides of its own, since
-it only meets members at home there. A region ends as soon as all its members
-are in one component. Candidates are always confirmed on the complete sets.
+Many shingles of one passage give regions with the same members, of which one is
+kept.
+
+*Recursion.* A region is joined by one task. It takes a few of its members as
+pivots and measures the distance of all others to them. Members within the
+threshold join a pivot's component. The rest of the region falls into the
+Voronoi cells of the pivots. By the triangle inequality, the nearest pivots of
+two linked sets differ in distance by at most twice the threshold, so every
+member also enters the cells within that window, and cells are joined by
+themselves. A cell is done once its members are in one component. Members that
+pivots cannot tell apart are compared directly, but never within a component.
+Regions too large for a task are cut into cells the same way by Spark, and what
+stays too large is dealt out as pairs of blocks.
 
 Null, empty and wordless texts have an empty set and link with nothing. Texts
-shorter than a shingle form one shingle. Repeated rows share a component.
+shorter than a shingle form one shingle. Repeated rows share a component. A text
+is held whole, with about 20 bytes of memory a byte, while its shingles are made.
 """
 
 from __future__ import annotations
@@ -38,8 +43,14 @@ from loadstar.llm.textbytes import SpanHash, lower_ascii, mix, text_blocks, wind
 
 WORDS = 5
 PERCENT = 75
-LEAF = 8
 COMMON_SHINGLES = 1 << 17
+PIVOTS = 8
+# Regions of so few members are compared directly.
+LEAF = 64
+# The most shingles that one task joins at once, counting those of every member.
+REGION_SHINGLES = 4_000_000
+# How often Spark cuts a large region into cells before it deals out blocks.
+CUTS = 2
 
 
 def shingle_sets(texts: list) -> Iterator[np.ndarray]:
@@ -108,24 +119,154 @@ def _sets(docs: DataFrame) -> DataFrame:
             .mapInPandas(build, "doc long, shingles array<long>"))
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the exact size of intersection and union to (a, b) pairs."""
-    a, b = sets.toDF("a", "sa"), sets.toDF("b", "sb")
-    return (pairs.join(a, "a").join(b, "b")
-            .withColumn("common", F.size(F.array_intersect("sa", "sb")))
-            .select("a", "b", "common", (F.size("sa") + F.size("sb") - F.col("common")).alias("whole")))
-
-
-def _linked(pairs: DataFrame) -> DataFrame:
-    return pairs.where(f"100L * common >= {PERCENT}L * whole").select("a", "b")
-
-
-def _open_regions(members: DataFrame) -> DataFrame:
-    """Per region that still holds several components: its size and smallest member."""
-    return (members.groupBy("region")
-            .agg(F.count("*").alias("size"), F.min("doc").alias("pivot"),
-                 F.min("part").alias("low"), F.max("part").alias("high"), F.max("home").alias("home"))
-            .where("home and low <> high").select("region", "size", "pivot"))
+class Region:
+    """The sets of one region and the components found among them."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.part = np.arange(len(sets))
+        self._bounds = np.concatenate([[0], np.cumsum(self.sizes)])
+        flat = np.concatenate(sets)
+        _, self._term, held = np.unique(flat, return_inverse=True, return_counts=True)
+        # The members that hold a shingle lie side by side.
+        self._holders = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(self._term, kind="stable")]
+        self._first = np.cumsum(held) - held
+        self._held = held
+
+    def common(self, member: int) -> np.ndarray:
+        """How many shingles every member shares with ``member``."""
+        terms = self._term[self._bounds[member]:self._bounds[member + 1]]
+        held = self._held[terms]
+        start = np.repeat(self._first[terms] - (np.cumsum(held) - held), held)
+        return np.bincount(self._holders[start + np.arange(len(start))], minlength=len(self.sizes))
+
+    def _merge(self, member: int, linked: np.ndarray) -> None:
+        parts = np.unique(np.append(self.part[linked], self.part[member]))
+        if len(parts) > 1:
+            self.part[np.isin(self.part, parts)] = parts[0]
+
+    def _compare(self, members: np.ndarray) -> None:
+        """Compare members of different components directly."""
+        for i, member in enumerate(members):
+            others = members[i + 1:]
+            others = others[self.part[others] != self.part[member]]
+            small, large = np.minimum(self.sizes[others], self.sizes[member]), np.maximum(self.sizes[others], self.sizes[member])
+            others = others[100 * small >= PERCENT * large]
+            if len(others):
+                common = self.common(member)[others]
+                whole = self.sizes[others] + self.sizes[member] - common
+                self._merge(member, others[100 * common >= PERCENT * whole])
+
+    def join(self, members: np.ndarray | None = None) -> np.ndarray:
+        """Find all links among ``members`` (everyone, if not given); return each member's component."""
+        if members is None:
+            members = np.arange(len(self.sizes))
+        if len(members) <= LEAF:
+            self._compare(members)
+            return self.part
+        distances = np.empty((len(members), PIVOTS))
+        for k, pivot in enumerate(members[np.linspace(0, len(members) - 1, PIVOTS).astype(int)]):
+            common = self.common(pivot)[members]
+            whole = self.sizes[members] + self.sizes[pivot] - common
+            distances[:, k] = 1 - common / whole
+            self._merge(pivot, members[100 * common >= PERCENT * whole])
+        cells = [members[inside] for inside in window(distances).T]
+        cells = [c for c in cells if len(np.unique(self.part[c])) > 1]
+        if sum(map(len, cells)) > 2 * len(members) or any(len(c) == len(members) for c in cells):
+            self._compare(members)
+        else:
+            for cell in cells:
+                self.join(cell)
+        return self.part
+
+
+def window(distances: np.ndarray) -> np.ndarray:
+    """Which pivots' cells (columns) each member (row) enters, so that linked members meet in one."""
+    return distances <= distances.min(axis=1, keepdims=True) + 2 * (100 - PERCENT) / 100 + 1e-9
+
+
+def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the components of every region; ``members`` has region and doc."""
+    def links(region: pd.DataFrame) -> pd.DataFrame:
+        docs = region["doc"].to_numpy()
+        part = Region(region["shingles"].tolist()).join()
+        return pd.DataFrame({"a": docs, "b": docs[part]})[part != np.arange(len(docs))]
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            ends = np.flatnonzero(np.diff(batch["region"].to_numpy())) + 1
+            # The last region may go on in the next batch.
+            for first, last in zip([0, *ends[:-1]], ends):
+                yield links(batch.iloc[first:last])
+            rest = batch.iloc[ends[-1] if len(ends) else 0:]
+        if rest is not None:
+            yield links(rest)
+
+    return (members.join(sets, "doc").select("region", "doc", "shingles")
+            .repartition("region").sortWithinPartitions("region").mapInPandas(join, "a long, b long"))
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Per region of at least two members: its shingles. Of regions with the same members only one is listed."""
+    same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("h1"),
+            F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("h2")]
+    return (members.groupBy("region").agg(*same, F.sum("n").alias("volume")).where("size > 1")
+            .groupBy("size", "h1", "h2", "volume").agg(F.min("region").alias("region")).select("region", "volume"))
+
+
+def _cut(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut large regions into the cells of a few pivots each; return (new members, links with the pivots)."""
+    pivots = members.groupBy("region", F.pmod(F.xxhash64("doc"), F.lit(PIVOTS)).alias("k")).agg(F.min("doc").alias("pivot"))
+    own, pivot = sets.toDF("doc", "sd"), sets.toDF("pivot", "sp")
+    measured = settle(
+        members.join(own, "doc").join(pivots.join(pivot, "pivot"), "region")
+        .withColumn("common", F.size(F.array_intersect("sd", "sp")))
+        .select("region", "doc", "n", "pivot", "common", (F.size("sd") + F.size("sp") - F.col("common")).alias("whole")),
+        "distances")
+    near = F.expr(f"100L * common >= {PERCENT}L * whole")
+    nearest = measured.groupBy("region", "doc").agg(F.min(1 - F.col("common") / F.col("whole")).alias("least"))
+    cells = (measured.join(nearest, ["region", "doc"])
+             .where(1 - F.col("common") / F.col("whole") <= F.col("least") + 2 * (100 - PERCENT) / 100 + 1e-9)
+             .select(F.xxhash64("region", "pivot").alias("region"), "doc", "n", near.alias("near")))
+    # Where all members are linked with the pivot, nothing is left to find.
+    undecided = cells.groupBy("region").agg(F.bool_and("near").alias("done")).where("not done").select("region")
+    return (cells.join(undecided, "region", "left_semi").drop("near"),
+            measured.where(near & (F.col("doc") != F.col("pivot"))).select(F.col("doc").alias("a"), F.col("pivot").alias("b")))
+
+
+def _deal_blocks(members: DataFrame, regions: DataFrame) -> DataFrame:
+    """Cut regions into blocks and make every pair of blocks a region of its own."""
+    blocks = F.ceil(2 * F.col("volume") / REGION_SHINGLES).cast("int")
+    placed = (members.join(regions.withColumn("blocks", blocks), "region")
+              .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return placed.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"),
+                         "doc", "n")
+
+
+def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect all linked sets that share a region."""
+    found = []
+    for cut in range(CUTS + 1):
+        regions = settle(_sized(members), "open_regions")
+        found.append(_join_regions(members.join(regions.where(F.col("volume") <= REGION_SHINGLES), "region", "left_semi"), sets))
+        large = regions.where(F.col("volume") > REGION_SHINGLES)
+        if large.isEmpty():
+            break
+        if cut == CUTS:
+            found.append(_join_regions(_deal_blocks(members, large), sets))
+        else:
+            cells, near = _cut(members.join(large, "region", "left_semi"), sets)
+            members = settle(cells, "cells")
+            found.append(near)
+    links = found[0]
+    for more in found[1:]:
+        links = links.union(more)
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -135,47 +276,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = base.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
     firsts = (base.withColumnRenamed("doc_id", "doc").join(classes, ["doc", *same], "left_semi")
               .select("doc", "n", "pivots").dropDuplicates(["doc"]))
-    members = firsts.select(F.explode("pivots").alias("region"), "doc", "n", F.col("doc").alias("part"),
-                             F.lit(True).alias("home"))
-    members = settle(members.join(_open_regions(members).select("region"), "region", "left_semi"), "regions")
-
+    entered = firsts.select(F.explode("pivots").alias("region"), "doc", "n")
+    members = settle(entered.join(_sized(entered).select("region"), "region", "left_semi"), "regions")
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = settle(_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc"]), "sets")
-    links = None
-    while True:
-        regions = settle(_open_regions(members), "open")
-        if regions.isEmpty():
-            break
-        inside = members.join(regions, "region")
-        small, large = inside.where(f"size <= {LEAF}"), inside.where(f"size > {LEAF}")
-        left = small.select("region", F.col("doc").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa"),
-                            F.col("home").alias("ha"))
-        right = small.select("region", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"),
-                             F.col("home").alias("hb"))
-        close = (left.join(right, "region").where("a < b and pa <> pb and (ha or hb)")
-                 .where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb)").select("a", "b").distinct())
-        measured = settle(_distances(large.where("doc <> pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b"))
-                                     .distinct(), sets), "distances")
-        found = _linked(measured).union(_linked(_distances(close, sets)))
-        links = settle(found if links is None else links.union(found), "links")
-        parts = settle(components(links), "parts")
-        # Rings are as wide as the threshold, so linked sets lie in the same or in adjacent rings.
-        width = (100 - PERCENT) / 100
-        ring = F.floor((1 - F.col("common") / F.col("whole")) / width - 1e-9)
-        rings = (large.where("doc <> pivot")
-                 .join(measured.withColumnsRenamed({"a": "pivot", "b": "doc"}), ["pivot", "doc"])
-                 .select("region", "doc", "n", "home", F.posexplode(
-                     F.when(F.col("home"), F.array(ring, ring + 1)).otherwise(F.array(ring, ring + 1, ring - 1))).alias("out", "ring")))
-        members = settle(rings.select(F.xxhash64("region", "ring").alias("region"), "doc", "n",
-                                      F.expr("home and out = 0").alias("home"))
-                         .join(parts.withColumnRenamed("node", "doc"), "doc", "left")
-                         .select("region", "doc", "n", F.coalesce("component", "doc").alias("part"), "home"), "regions")
-
-    found = classes
-    if links is not None:
-        found = classes.join(parts.withColumnRenamed("node", "doc"), "doc", "left")
-    found = found.select(*same, F.coalesce("component", "doc").alias("component_id") if links is not None
-                         else F.col("doc").alias("component_id"))
+    parts = components(_links(members, sets)).withColumnRenamed("node", "doc")
+    found = classes.join(parts, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     return (base.join(found, same, "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 

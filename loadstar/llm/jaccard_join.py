@@ -10,7 +10,10 @@ set is replicated to that many regions and one more. Two linked sets
 therefore always meet in a region.
 
 Many shingles of one passage give regions with the same members, of which one is
-kept.
+kept. Members that can link with nobody in their region leave it before any set
+is moved: a bitmap of each set, with one or two bits a shingle, holds whether an
+even or odd number of shingles falls on each bit. Every bit in which two
+bitmaps differ stands for a shingle that only one of the two sets has.
 
 *Recursion.* A region is joined by one task. It takes a few of its members as
 pivots and measures the distance of all others to them. Members within the
@@ -30,7 +33,7 @@ is held whole, with about 20 bytes of memory a byte, while its shingles are made
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,6 +52,8 @@ PIVOTS = 8
 LEAF = 64
 # The most shingles that one task joins at once, counting those of every member.
 REGION_SHINGLES = 4_000_000
+# A small set counts as so many, which bounds the members of a task, too.
+MEMBER_SHINGLES = 400
 # How often Spark cuts a large region into cells before it deals out blocks.
 CUTS = 2
 
@@ -85,8 +90,29 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(rows.select("s").toPandas()["s"].to_numpy(np.int64))
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """Bitmap of a set: whether an odd number of its shingles falls on each bit."""
+    bits = 1 << max(int(len(shingles) - 1).bit_length(), 6)
+    odd = np.bincount((mix(shingles.view(np.uint64)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def can_link(n: int, bits: int, a: int, m: int, other: int, b: int) -> bool:
+    """Whether two sets can be linked, judging by sizes (n, m), numbers of bits and bitmaps (a, b)."""
+    if 100 * min(n, m) < PERCENT * max(n, m):
+        return False
+    while bits > other:
+        bits //= 2
+        a = (a >> bits) ^ (a & ((1 << bits) - 1))
+    while other > bits:
+        other //= 2
+        b = (b >> other) ^ (b & ((1 << other) - 1))
+    # Linked sets differ in no more than this share of the sum of their sizes.
+    return (100 + PERCENT) * (a ^ b).bit_count() <= (100 - PERCENT) * (n + m)
+
+
 def _signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Per document: set size, a 128-bit set signature and the shingles whose regions it enters."""
+    """Per document: set size, a 128-bit set signature, a bitmap and the shingles whose regions it enters."""
     common = docs.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,13 +126,13 @@ def _signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 frequent = often[at] == s if len(often) else np.zeros(n, bool)
                 order = np.lexsort((s, frequent))[:reach]
                 rows.append((n, int(mix(u).sum().view(np.int64)), int(mix(u ^ np.uint64(77)).sum().view(np.int64)),
-                             s[order]))
-            out = pd.DataFrame(rows, columns=["n", "s1", "s2", "pivots"])
+                             parity(s), s[order]))
+            out = pd.DataFrame(rows, columns=["n", "s1", "s2", "parity", "pivots"])
             out.insert(0, "doc_id", batch["doc_id"])
             yield out
 
     return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInPandas(sign, "doc_id long, n long, s1 long, s2 long, pivots array<long>"))
+            .mapInPandas(sign, "doc_id long, n long, s1 long, s2 long, parity binary, pivots array<long>"))
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -185,37 +211,55 @@ def window(distances: np.ndarray) -> np.ndarray:
     return distances <= distances.min(axis=1, keepdims=True) + 2 * (100 - PERCENT) / 100 + 1e-9
 
 
-def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the components of every region; ``members`` has region and doc."""
-    def links(region: pd.DataFrame) -> pd.DataFrame:
-        docs = region["doc"].to_numpy()
-        part = Region(region["shingles"].tolist()).join()
-        return pd.DataFrame({"a": docs, "b": docs[part]})[part != np.arange(len(docs))]
-
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _by_region(rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of every region; many small regions share a task."""
+    def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             if not len(batch):
                 continue
             batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             ends = np.flatnonzero(np.diff(batch["region"].to_numpy())) + 1
+            if len(ends):
+                yield pd.concat([work(batch.iloc[first:last]) for first, last in zip([0, *ends[:-1]], ends)])
             # The last region may go on in the next batch.
-            for first, last in zip([0, *ends[:-1]], ends):
-                yield links(batch.iloc[first:last])
             rest = batch.iloc[ends[-1] if len(ends) else 0:]
         if rest is not None:
-            yield links(rest)
+            yield work(rest)
+
+    return rows.repartition("region").sortWithinPartitions("region").mapInPandas(stream, schema)
 
-    return (members.join(sets, "doc").select("region", "doc", "shingles")
-            .repartition("region").sortWithinPartitions("region").mapInPandas(join, "a long, b long"))
+
+def _with_partner(region: pd.DataFrame) -> pd.DataFrame:
+    """The members of a region that can link with another member."""
+    sizes = region["n"].tolist()
+    maps = [(n, 8 * len(p), int.from_bytes(p, "little")) for n, p in zip(sizes, region["parity"])]
+    found = np.zeros(len(maps), bool)
+    for i, a in enumerate(maps):
+        if not found[i]:
+            partners = [j for j, b in enumerate(maps) if j != i and can_link(*a, *b)]
+            found[partners] = True
+            found[i] = bool(partners)
+    return region.loc[found, ["region", "doc", "n"]]
+
+
+def _links_of(region: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect the components of a region."""
+    docs = region["doc"].to_numpy()
+    part = Region(region["shingles"].tolist()).join()
+    return pd.DataFrame({"a": docs, "b": docs[part]})[part != np.arange(len(docs))]
+
+
+def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return _by_region(members.join(sets, "doc").select("region", "doc", "shingles"), _links_of, "a long, b long")
 
 
 def _sized(members: DataFrame) -> DataFrame:
-    """Per region of at least two members: its shingles. Of regions with the same members only one is listed."""
-    same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("h1"),
-            F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("h2")]
-    return (members.groupBy("region").agg(*same, F.sum("n").alias("volume")).where("size > 1")
-            .groupBy("size", "h1", "h2", "volume").agg(F.min("region").alias("region")).select("region", "volume"))
+    """Per region of at least two members: its volume. Of regions with the same members only one is listed."""
+    same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("digest"), F.min("doc").alias("least"),
+            F.sum(F.greatest("n", F.lit(MEMBER_SHINGLES))).alias("volume")]
+    return (members.groupBy("region").agg(*same).where("size > 1")
+            .groupBy("size", "digest", "least", "volume").agg(F.min("region").alias("region")).select("region", "volume"))
 
 
 def _cut(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -275,9 +319,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n", "s1", "s2"]
     classes = base.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
     firsts = (base.withColumnRenamed("doc_id", "doc").join(classes, ["doc", *same], "left_semi")
-              .select("doc", "n", "pivots").dropDuplicates(["doc"]))
+              .select("doc", "n", "parity", "pivots").dropDuplicates(["doc"]))
+    firsts = settle(firsts, "distinct_sets")
     entered = firsts.select(F.explode("pivots").alias("region"), "doc", "n")
-    members = settle(entered.join(_sized(entered).select("region"), "region", "left_semi"), "regions")
+    regions = settle(_sized(entered), "first_regions")
+    members = entered.join(regions, "region")
+    small = f"volume <= {REGION_SHINGLES}"
+    paired = _by_region(members.where(small).join(firsts.select("doc", "parity"), "doc"), _with_partner,
+                        "region long, doc long, n long")
+    members = settle(paired.union(members.where(f"not {small}").select("region", "doc", "n")), "regions")
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = settle(_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc"]), "sets")
     parts = components(_links(members, sets)).withColumnRenamed("node", "doc")

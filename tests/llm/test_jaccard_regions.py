@@ -45,6 +45,7 @@ def test_region_equals_comparing_all(monkeypatch, leaf):
 @pytest.mark.parametrize("cuts", [0, 1, 2])
 def test_large_regions_are_cut_without_losing_links(spark, monkeypatch, cuts):
     monkeypatch.setattr(jj, "REGION_SHINGLES", 700)
+    monkeypatch.setattr(jj, "MEMBER_SHINGLES", 1)
     monkeypatch.setattr(jj, "CUTS", cuts)
     rng = random.Random(9)
     # Made-up copies of two texts, each with more edits than the one before, and every text twice.
@@ -56,3 +57,20 @@ def test_large_regions_are_cut_without_losing_links(spark, monkeypatch, cuts):
             text = list(text)
             text[rng.randrange(70)] = f"edit{seed}x{i}"
     assert_joined_as_by_brute_force(spark, texts)
+
+
+def test_bitmaps_never_part_linked_sets():
+    rng = np.random.default_rng(3)
+    rejected = 0
+    for _ in range(3000):
+        union = rng.integers(-2**63, 2**63, rng.integers(1, 300))
+        share = rng.choice([0.5, 0.74, 0.75, 0.8, 0.95])
+        cut = rng.random(len(union))
+        a, b = union[cut < (1 + share) / 2], union[cut > (1 - share) / 2]
+        if len(a) and len(b):
+            linked = 100 * len(np.intersect1d(a, b)) >= 75 * len(union[(cut < (1 + share) / 2) | (cut > (1 - share) / 2)])
+            maps = [(len(s), 8 * len(p), int.from_bytes(p, "little")) for s, p in ((s, jj.parity(s)) for s in (a, b))]
+            possible = jj.can_link(*maps[0], *maps[1])
+            assert possible or not linked
+            rejected += not possible
+    assert rejected > 300

@@ -40,6 +40,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar.llm.bitfilter import BitFilter
 from loadstar.llm.components import components
 from loadstar.llm.tables import read_table, settle
 from loadstar.llm.textbytes import SpanHash, lower_ascii, mix, text_blocks, windows, words
@@ -135,14 +136,13 @@ def _signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
             .mapInPandas(sign, "doc_id long, n long, s1 long, s2 long, parity binary, pivots array<long>"))
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _sets(texts: DataFrame) -> DataFrame:
+    """(doc, shingles) from (doc, text)."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield pd.DataFrame({"doc": batch["doc_id"], "shingles": list(shingle_sets(batch["text"].tolist()))})
+            yield pd.DataFrame({"doc": batch["doc"], "shingles": list(shingle_sets(batch["text"].tolist()))})
 
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInPandas(build, "doc long, shingles array<long>"))
+    return texts.mapInPandas(build, "doc long, shingles array<long>")
 
 
 class Region:
@@ -211,47 +211,84 @@ def window(distances: np.ndarray) -> np.ndarray:
     return distances <= distances.min(axis=1, keepdims=True) + 2 * (100 - PERCENT) / 100 + 1e-9
 
 
-def _by_region(rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of every region; many small regions share a task."""
+def _by_region(rows: DataFrame, work: Callable[[pd.DataFrame, list], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``work`` to rows that lie region by region, with the (first, last) rows of each region."""
     def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             if not len(batch):
                 continue
             batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            ends = np.flatnonzero(np.diff(batch["region"].to_numpy())) + 1
-            if len(ends):
-                yield pd.concat([work(batch.iloc[first:last]) for first, last in zip([0, *ends[:-1]], ends)])
+            ends = (np.flatnonzero(np.diff(batch["region"].to_numpy())) + 1).tolist()
+            if ends:
+                yield work(batch.iloc[:ends[-1]], list(zip([0, *ends], ends)))
             # The last region may go on in the next batch.
-            rest = batch.iloc[ends[-1] if len(ends) else 0:]
+            rest = batch.iloc[ends[-1] if ends else 0:]
         if rest is not None:
-            yield work(rest)
+            yield work(rest, [(0, len(rest))])
 
     return rows.repartition("region").sortWithinPartitions("region").mapInPandas(stream, schema)
 
 
-def _with_partner(region: pd.DataFrame) -> pd.DataFrame:
-    """The members of a region that can link with another member."""
-    sizes = region["n"].tolist()
-    maps = [(n, 8 * len(p), int.from_bytes(p, "little")) for n, p in zip(sizes, region["parity"])]
-    found = np.zeros(len(maps), bool)
-    for i, a in enumerate(maps):
-        if not found[i]:
-            partners = [j for j, b in enumerate(maps) if j != i and can_link(*a, *b)]
-            found[partners] = True
-            found[i] = bool(partners)
-    return region.loc[found, ["region", "doc", "n"]]
+def _with_partner(rows: pd.DataFrame, regions: list) -> pd.DataFrame:
+    """The members that can link with another member of their region."""
+    maps = [(n, 8 * len(p), int.from_bytes(p, "little")) for n, p in zip(rows["n"].tolist(), rows["parity"])]
+    found = [False] * len(maps)
+    for first, last in regions:
+        for i in range(first, last):
+            if not found[i]:
+                a = maps[i]
+                for j in range(first, last):
+                    if j != i and can_link(*a, *maps[j]):
+                        found[i] = found[j] = True
+    return rows.loc[np.array(found), ["region", "doc", "n"]]
+
+
+def _links_of(rows: pd.DataFrame, regions: list) -> pd.DataFrame:
+    """Links that connect the components of every region."""
+    docs, texts = rows["doc"].to_numpy(), rows["text"].tolist()
+    a, b = [], []
+    for first, last in regions:
+        part = Region(list(shingle_sets(texts[first:last]))).join()
+        moved = np.flatnonzero(part != np.arange(last - first))
+        a.append(docs[first + moved])
+        b.append(docs[first + part[moved]])
+    return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
-def _links_of(region: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect the components of a region."""
-    docs = region["doc"].to_numpy()
-    part = Region(region["shingles"].tolist()).join()
-    return pd.DataFrame({"a": docs, "b": docs[part]})[part != np.arange(len(docs))]
+def _join_regions(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links within regions. Texts are moved rather than their sets, which take several times the room."""
+    return _by_region(members.join(texts, "doc").select("region", "doc", "text"), _links_of, "a long, b long")
 
 
-def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame:
-    return _by_region(members.join(sets, "doc").select("region", "doc", "shingles"), _links_of, "a long, b long")
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, text) of the documents in ``wanted`` (doc) and of few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(BitFilter(wanted, "doc"))
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[shared.value.passes(batch["doc"].to_numpy())]
+
+    return (docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("binary").alias("text"))
+            .mapInPandas(pick, "doc long, text binary"))
+
+
+def _enter(base: DataFrame) -> DataFrame:
+    """(region, doc, n) for the regions that at least two documents enter, and for few others."""
+    regions = base.select(F.explode("pivots").alias("region")).groupBy("region").count().where("count > 1")
+    shared = base.sparkSession.sparkContext.broadcast(BitFilter(regions, "region"))
+
+    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                size = batch["pivots"].map(len).to_numpy()
+                region = np.concatenate(batch["pivots"].tolist())
+                hit = shared.value.passes(region)
+                yield pd.DataFrame({"region": region[hit], "doc": np.repeat(batch["doc_id"].to_numpy(), size)[hit],
+                                    "n": np.repeat(batch["n"].to_numpy(), size)[hit]})
+
+    return (base.where("n > 0").select("doc_id", "n", "pivots")
+            .mapInPandas(enter, "region long, doc long, n long"))
 
 
 def _sized(members: DataFrame) -> DataFrame:
@@ -262,9 +299,10 @@ def _sized(members: DataFrame) -> DataFrame:
             .groupBy("size", "digest", "least", "volume").agg(F.min("region").alias("region")).select("region", "volume"))
 
 
-def _cut(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _cut(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut large regions into the cells of a few pivots each; return (new members, links with the pivots)."""
     pivots = members.groupBy("region", F.pmod(F.xxhash64("doc"), F.lit(PIVOTS)).alias("k")).agg(F.min("doc").alias("pivot"))
+    sets = settle(_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi")), "sets")
     own, pivot = sets.toDF("doc", "sd"), sets.toDF("pivot", "sp")
     measured = settle(
         members.join(own, "doc").join(pivots.join(pivot, "pivot"), "region")
@@ -292,19 +330,19 @@ def _deal_blocks(members: DataFrame, regions: DataFrame) -> DataFrame:
                          "doc", "n")
 
 
-def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect all linked sets that share a region."""
     found = []
     for cut in range(CUTS + 1):
         regions = settle(_sized(members), "open_regions")
-        found.append(_join_regions(members.join(regions.where(F.col("volume") <= REGION_SHINGLES), "region", "left_semi"), sets))
+        found.append(_join_regions(members.join(regions.where(F.col("volume") <= REGION_SHINGLES), "region", "left_semi"), texts))
         large = regions.where(F.col("volume") > REGION_SHINGLES)
         if large.isEmpty():
             break
         if cut == CUTS:
-            found.append(_join_regions(_deal_blocks(members, large), sets))
+            found.append(_join_regions(_deal_blocks(members, large), texts))
         else:
-            cells, near = _cut(members.join(large, "region", "left_semi"), sets)
+            cells, near = _cut(members.join(large, "region", "left_semi"), texts)
             members = settle(cells, "cells")
             found.append(near)
     links = found[0]
@@ -318,21 +356,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     base = settle(_signatures(docs, common_shingles(docs)), "signatures")
     same = ["n", "s1", "s2"]
     classes = base.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
-    firsts = (base.withColumnRenamed("doc_id", "doc").join(classes, ["doc", *same], "left_semi")
-              .select("doc", "n", "parity", "pivots").dropDuplicates(["doc"]))
-    firsts = settle(firsts, "distinct_sets")
-    entered = firsts.select(F.explode("pivots").alias("region"), "doc", "n")
-    regions = settle(_sized(entered), "first_regions")
-    members = entered.join(regions, "region")
+    entered = settle(_enter(base).join(classes.select("doc"), "doc", "left_semi").distinct(), "entered")
+    members = entered.join(_sized(entered), "region")
     small = f"volume <= {REGION_SHINGLES}"
-    paired = _by_region(members.where(small).join(firsts.select("doc", "parity"), "doc"), _with_partner,
-                        "region long, doc long, n long")
+    bitmaps = base.select(F.col("doc_id").alias("doc"), "parity").dropDuplicates(["doc"])
+    paired = _by_region(members.where(small).join(bitmaps, "doc"), _with_partner, "region long, doc long, n long")
     members = settle(paired.union(members.where(f"not {small}").select("region", "doc", "n")), "regions")
-    involved = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = settle(_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc"]), "sets")
-    parts = components(_links(members, sets)).withColumnRenamed("node", "doc")
+    texts = _texts(docs, members.select("doc")).dropDuplicates(["doc"])
+    parts = components(_links(members, texts)).withColumnRenamed("node", "doc")
     found = classes.join(parts, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
-    return (base.join(found, same, "left")
+    return (base.select("doc_id", *same).join(found, same, "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

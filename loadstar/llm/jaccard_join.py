@@ -10,10 +10,11 @@ set is replicated to that many regions and one more. Two linked sets
 therefore always meet in a region.
 
 Many shingles of one passage give regions with the same members, of which one is
-kept. Members that can link with nobody in their region leave it before any set
-is moved: a bitmap of each set, with one or two bits a shingle, holds whether an
-even or odd number of shingles falls on each bit. Every bit in which two
-bitmaps differ stands for a shingle that only one of the two sets has.
+kept. Before any text is moved, bitmaps of the sets rule out most pairs: each
+bit holds whether an even or odd number of shingles falls on it, so every bit in
+which two bitmaps differ stands for a shingle that only one of the sets has.
+Members that can still link, directly or through others, then form one region
+together, so that each text is moved once.
 
 *Recursion.* A region is joined by one task. It takes a few of its members as
 pivots and measures the distance of all others to them. Members within the
@@ -230,18 +231,22 @@ def _by_region(rows: DataFrame, work: Callable[[pd.DataFrame, list], pd.DataFram
     return rows.repartition("region").sortWithinPartitions("region").mapInPandas(stream, schema)
 
 
-def _with_partner(rows: pd.DataFrame, regions: list) -> pd.DataFrame:
-    """The members that can link with another member of their region."""
+def _possible_links(rows: pd.DataFrame, regions: list) -> pd.DataFrame:
+    """Pairs (a, b) that connect all members of a region whose bitmaps allow a link."""
+    docs = rows["doc"].tolist()
     maps = [(n, 8 * len(p), int.from_bytes(p, "little")) for n, p in zip(rows["n"].tolist(), rows["parity"])]
-    found = [False] * len(maps)
+    pairs = []
     for first, last in regions:
-        for i in range(first, last):
-            if not found[i]:
-                a = maps[i]
-                for j in range(first, last):
-                    if j != i and can_link(*a, *maps[j]):
-                        found[i] = found[j] = True
-    return rows.loc[np.array(found), ["region", "doc", "n"]]
+        apart, reached = list(range(first, last)), []
+        while apart:
+            at = reached.pop() if reached else apart.pop()
+            near = [i for i in apart if can_link(*maps[at], *maps[i])]
+            if near:
+                pairs += [(docs[at], docs[i]) for i in near]
+                reached += near
+                taken = set(near)
+                apart = [i for i in apart if i not in taken]
+    return pd.DataFrame(pairs, columns=["a", "b"], dtype=np.int64)
 
 
 def _links_of(rows: pd.DataFrame, regions: list) -> pd.DataFrame:
@@ -357,11 +362,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n", "s1", "s2"]
     classes = base.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
     entered = settle(_enter(base).join(classes.select("doc"), "doc", "left_semi").distinct(), "entered")
-    members = entered.join(_sized(entered), "region")
+    shared = entered.join(_sized(entered), "region")
     small = f"volume <= {REGION_SHINGLES}"
     bitmaps = base.select(F.col("doc_id").alias("doc"), "parity").dropDuplicates(["doc"])
-    paired = _by_region(members.where(small).join(bitmaps, "doc"), _with_partner, "region long, doc long, n long")
-    members = settle(paired.union(members.where(f"not {small}").select("region", "doc", "n")), "regions")
+    possible = _by_region(shared.where(small).join(bitmaps, "doc"), _possible_links, "a long, b long")
+    merged = components(possible).toDF("doc", "region").join(classes.select("doc", "n"), "doc").select("region", "doc", "n")
+    large = shared.where(f"not {small}").select(F.xxhash64("region").alias("region"), "doc", "n")
+    members = settle(merged.union(large), "regions")
     texts = _texts(docs, members.select("doc")).dropDuplicates(["doc"])
     parts = components(_links(members, texts)).withColumnRenamed("node", "doc")
     found = classes.join(parts, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))

@@ -46,8 +46,7 @@ def join_fields(cols: Sequence[Column | str], sep: str, null_as: str = "") -> Co
 
 def json_string(c: Column | str) -> Column:
     """Render text as a JSON string literal, quotes and escapes included."""
-    listed = F.to_json(F.array(_col(c)))
-    return F.substr(listed, F.lit(2), F.length(listed) - 2)
+    return F.regexp_extract(F.to_json(F.array(_col(c))), r"(?s)^\[(.*)\]$", 1)
 
 
 def partition_path(spec: Sequence[tuple[str, Column | str]]) -> Column:

@@ -2,17 +2,16 @@
 
 A derive job is described by two lists:
 
-* a column spec naming the source fields by position. A leading ``'`` marks a
-  text field (otherwise the field is numeric and read with the decimal rule);
-  a trailing ``_`` marks a scratch field, available to expressions but not
-  written. Both marks are stripped from the name.
+* the fields of the source table, in order, each with a name, whether it holds
+  a number, and whether the output keeps it. Fields that are not kept are still
+  available to expressions.
 * an ordered list of ``(name, expression)`` pairs. Each expression is Spark
   SQL (or a ``Column``) and sees the fields and every earlier result; a
   later pair may overwrite an earlier column.
 
 The output holds the kept fields, then the derived columns. Everything
-compiles into one projection, so Catalyst prunes the scan to the fields the
-spec and expressions actually use.
+compiles into one projection, so Catalyst prunes the scan to the fields that
+the output and the expressions actually use.
 """
 
 from __future__ import annotations
@@ -26,61 +25,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from loadstar.functions.numbers import parse_number
+from loadstar.operators.orders import AMOUNT_FIELDS, ORDER_FIELDS
 
 
 @dataclass(frozen=True)
-class FieldSpec:
+class Field:
+    """One field of the source table."""
+
     name: str
-    text: bool
-    scratch: bool
-
-
-def parse_column_spec(spec: Sequence[str]) -> list[FieldSpec]:
-    fields = []
-    for raw in spec:
-        text = raw.startswith("'")
-        name = raw[1:] if text else raw
-        scratch = name.endswith("_")
-        name = name[:-1] if scratch else name
-        if not name:
-            raise ValueError(f"empty column name in spec entry {raw!r}")
-        fields.append(FieldSpec(name, text, scratch))
-    return fields
-
-
-def typed_projection(df: DataFrame, spec: Sequence[str], numeric_type: str = "double") -> DataFrame:
-    """Name fields by position and type them; the spec must cover every field."""
-    fields = parse_column_spec(spec)
+    number: bool = False
+    keep: bool = True
+
+
+def typed_projection(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Name and type the columns of ``df``, one field each and in order."""
     if len(fields) != len(df.columns):
-        raise ValueError(f"column spec has {len(fields)} entries, table has {len(df.columns)} fields")
-    return df.select(*[
-        (F.col(f"`{src}`").cast("string") if f.text else parse_number(F.col(f"`{src}`")).cast(numeric_type))
-        .alias(f.name)
-        for src, f in zip(df.columns, fields)])
-
-
-def derive(df: DataFrame, spec: Sequence[str],
-           expressions: Sequence[tuple[str, str | Column]]) -> DataFrame:
-    """Type the fields, evaluate the expressions in order, drop scratch fields."""
-    fields = parse_column_spec(spec)
-    out = typed_projection(df, spec)
-    derived: list[str] = []
-    for name, expr in expressions:
-        out = out.withColumn(name, F.expr(expr) if isinstance(expr, str) else expr)
-        if name not in derived:
-            derived.append(name)
-    kept = [f.name for f in fields if not f.scratch and f.name not in derived]
-    return out.select(*kept, *derived)
-
-
-# The stored order table's column spec: prt_path, barcode, quantity and price
-# are kept; everything else is scratch.
-ORDER_FEATURE_SPEC = [
-    "'prt_path", "'pay_date_", "'user_id_", "'order_id_", "'barcode", "quantity", "price",
-    "'warehouse_id_", "'show_id_", "'preview_show_id_", "'replay_show_id_", "'coupon_id_",
-    "'event_id_", "copon_discount_amount_", "system_discount_amount_", "tax_amount_",
-    "logistics_amount_",
-]
+        raise ValueError(f"{len(fields)} fields described, table has {len(df.columns)}")
+    stored = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(*[(parse_number(c) if f.number else c.cast("string")).alias(f.name)
+                       for c, f in zip(stored, fields)])
+
+
+def derive(df: DataFrame, fields: Sequence[Field], expressions: Sequence[tuple[str, str | Column]]) -> DataFrame:
+    """Type the fields, evaluate the expressions in order, and return the kept and the derived columns."""
+    out = typed_projection(df, fields)
+    for name, expression in expressions:
+        out = out.withColumn(name, F.expr(expression) if isinstance(expression, str) else expression)
+    derived = list(dict.fromkeys(name for name, _ in expressions))
+    return out.select(*[f.name for f in fields if f.keep and f.name not in derived], *derived)
+
+
+FEATURE_COLUMNS = ("prt_path", "barcode", "quantity", "price")
+ORDER_FEATURE_FIELDS = [Field(name, number=name in AMOUNT_FIELDS, keep=name in FEATURE_COLUMNS) for name in ORDER_FIELDS]
 
 # Discount flags: an amount equal to zero marks the discount; OR keeps SQL's
 # three-valued logic (null OR true is true, null OR false is null).
@@ -93,7 +69,7 @@ DISCOUNT_FLAG_EXPRESSIONS = [
 
 def discount_features(orders: DataFrame) -> DataFrame:
     """The order feature table: prt_path, barcode, quantity, price and three flags."""
-    return derive(orders, ORDER_FEATURE_SPEC, DISCOUNT_FLAG_EXPRESSIONS)
+    return derive(orders, ORDER_FEATURE_FIELDS, DISCOUNT_FLAG_EXPRESSIONS)
 
 
 def discount_flag_counts(features: DataFrame) -> DataFrame:

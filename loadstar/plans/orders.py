@@ -129,7 +129,8 @@ DAILY_CATEGORY_ACTIVITY_SQL = """
 SELECT o.prt_path, d.category, COUNT(*) AS lines, COUNT(DISTINCT o.user_id) AS buyers,
        COUNT(DISTINCT a.user_id) AS active_buyers
 FROM order_lines o
-LEFT JOIN product_dim d ON o.barcode = d.barcode
+LEFT JOIN (SELECT barcode, max_by(category, dw_id) AS category FROM product_dim GROUP BY barcode) d
+  ON o.barcode = d.barcode
 LEFT JOIN (SELECT DISTINCT user_id, p_date FROM user_activity) a
   ON a.user_id = o.user_id AND a.p_date = substr(o.prt_path, 8)
 GROUP BY o.prt_path, d.category

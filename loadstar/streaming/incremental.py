@@ -53,6 +53,21 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     return q
 
 
+def _agreed_header(spark: SparkSession, lines: DataFrame, staged_table: str, folder: str) -> str:
+    """The one header of all files that ever arrived; fails on another one before anything is loaded.
+
+    ``folder`` keeps the headers of earlier batches.
+    """
+    headers = st.file_headers(lines).select("path", "header")
+    spark.createDataFrame([], HEADERS_SCHEMA).write.mode("append").parquet(folder)
+    seen = spark.read.schema(HEADERS_SCHEMA).parquet(folder).union(headers)
+    distinct = [r["header"] for r in seen.select("header").distinct().limit(2).collect()]
+    if len(distinct) != 1:
+        raise st.HeaderMismatchError(f"staged table {staged_table!r} has differing headers or none")
+    headers.write.mode("append").parquet(folder)
+    return distinct[0]
+
+
 def incremental_partition_load(spark: SparkSession, landing: str, staged_table: str, table_name: str,
                                path: str, history: str, checkpoint: str,
                                spec: Sequence[tuple[str, int]], files_per_batch: int | None = None,
@@ -70,19 +85,11 @@ def incremental_partition_load(spark: SparkSession, landing: str, staged_table:
     prefix = f"{st.STAGING_ROOT}{staged_table}/"
     pcols = [n for n, _ in spec]
 
-    spark.createDataFrame([], HEADERS_SCHEMA).write.mode("append").parquet(f"{history}/headers")
-
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("path").startswith(prefix))
         if lines.isEmpty():
             return
-        headers = st.file_headers(lines).select("path", "header")
-        seen = spark.read.schema(HEADERS_SCHEMA).parquet(f"{history}/headers").union(headers)
-        distinct = [r["header"] for r in seen.select("header").distinct().limit(2).collect()]
-        if len(distinct) != 1:
-            raise st.HeaderMismatchError(f"staged table {staged_table!r} has differing headers or none")
-        headers.write.mode("append").parquet(f"{history}/headers")
-        names = st.column_names(distinct[0])
+        names = st.column_names(_agreed_header(spark, lines, staged_table, f"{history}/headers"))
         parts = [(name, F.col(f"`{names[pos]}`")) for name, pos in spec]
         parsed = st.parse_lines(lines, names, keep=("path", "line_no"))
         rows = parsed.select("path", "line_no", partition_path(parts).alias("prt_path"),
@@ -112,8 +119,9 @@ def incremental_merge_load(spark: SparkSession, landing: str, staged_table: str,
 
     Within a batch the last file to arrive (file_mtime, then path) decides a
     key's values, then ``order_columns`` within that file. New keys get ids
-    after the dimension's current maximum. ``header_columns`` names the
-    columns when known; otherwise each batch's single header names them.
+    after the dimension's current maximum. All files must have the header of the
+    first ones, whose lines are kept beside the checkpoint; it names the columns
+    unless ``header_columns`` does.
     """
     prefix = f"{st.STAGING_ROOT}{staged_table}/"
 
@@ -121,10 +129,8 @@ def incremental_merge_load(spark: SparkSession, landing: str, staged_table: str,
         lines = batch.where(F.col("path").startswith(prefix))
         if lines.isEmpty():
             return
-        if header_columns is None:
-            names = st.column_names(st.require_single_header(lines, staged_table))
-        else:
-            names = list(header_columns)
+        header = _agreed_header(spark, lines, staged_table, f"{checkpoint.rstrip('/')}-headers")
+        names = list(header_columns or st.column_names(header))
         staged = st.parse_lines(lines, names, keep=("path", "line_no", "file_mtime"))
         collapsed = mg.collapse_latest(staged, key_columns, names,
                                        ("file_mtime", "path", *[c for c in order_columns if c != "path"]))

@@ -1,4 +1,4 @@
-"""Declarative derive: spec marks, ordered expressions, three-valued flags, JSON round trip."""
+"""Declarative derive: described fields, ordered expressions, three-valued flags, JSON round trip."""
 
 from __future__ import annotations
 
@@ -36,17 +36,17 @@ def test_discount_flags_golden(spark):
     assert counts == {"p_date=2016-09-01": (3, 1, 2, 2, 0), "p_date=2016-09-02": (2, 0, 1, 1, 1)}
 
 
-def test_spec_marks_and_overwrites(spark):
+def test_dropped_fields_and_overwrites(spark):
     df = spark.createDataFrame([("a", "1", "2")], "c0 string, c1 string, c2 string")
-    out = dv.derive(df, ["'name", "x_", "y"], [("z", "x + y"), ("y", "y * 10"), ("w", "y + 1")])
+    out = dv.derive(df, [dv.Field("name"), dv.Field("x", number=True, keep=False), dv.Field("y", number=True)], [("z", "x + y"), ("y", "y * 10"), ("w", "y + 1")])
     assert out.columns == ["name", "z", "y", "w"]
     assert tuple(out.first()) == ("a", 3.0, 20.0, 21.0)
 
 
-def test_spec_length_must_match(spark):
+def test_every_field_must_be_described(spark):
     df = spark.createDataFrame([("a", "1")], "c0 string, c1 string")
     with pytest.raises(ValueError):
-        dv.derive(df, ["'a"], [])
+        dv.derive(df, [dv.Field("a")], [])
 
 
 def test_json_round_trip_keeps_nulls_and_partitions(spark, tmp_path):

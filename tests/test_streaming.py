@@ -109,3 +109,27 @@ def test_incremental_load_rejects_a_differing_header(spark, tmp_path):
         inc.incremental_partition_load(spark, **args)
     spark.catalog.refreshTable("loadstar_test_stream.header_rule")
     assert spark.table("loadstar_test_stream.header_rule").count() == 1
+
+
+def test_incremental_merge_rejects_reordered_columns(spark, tmp_path):
+    t = dt.datetime(2016, 12, 1)
+    schema = "path string, line_no int, line string, file_mtime timestamp_ntz"
+    # Made-up staged files for the test; the second one names the same columns in another order.
+    files = [("a", "barcode,category,updated_at", "b1,shoes,1"), ("b", "category,barcode,updated_at", "hats,b2,2")]
+    name = "loadstar_test_stream.merge_header_rule"
+    stored = spark.createDataFrame([("", 1, "b0", "bags", "0")],
+                                   "prt_path string, dw_id long, barcode string, category string, updated_at string")
+    publish_version(spark, stored, name, str(tmp_path / "dim"))
+    args = dict(landing=str(tmp_path / "landing"), staged_table="dim", table_name=name, table_root=str(tmp_path / "dim"),
+                checkpoint=str(tmp_path / "c"), key_columns=["barcode"])
+
+    def arrive(file, header, line):
+        rows = [(f"stg.db/dim/{file}.csv", i, text, t) for i, text in enumerate((header, line))]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(args["landing"])
+        inc.incremental_merge_load(spark, **args)
+
+    arrive(*files[0])
+    with pytest.raises(Exception, match="differing headers"):
+        arrive(*files[1])
+    spark.catalog.refreshTable(name)
+    assert sorted(r["barcode"] for r in spark.table(name).collect()) == ["b0", "b1"]

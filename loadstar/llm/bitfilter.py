@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +29,11 @@ class BitFilter:
     def passes(self, keys: np.ndarray) -> np.ndarray:
         place = keys.astype(np.int64) & (BITS - 1)
         return (self._words[place >> 6] >> (place & 63)) & 1 == 1
+
+    def column(self, keys: Column) -> Column:
+        """Whether each key passes, for keys that are never null."""
+        @F.pandas_udf("boolean")
+        def passes(values: pd.Series) -> pd.Series:
+            return pd.Series(self.passes(values.to_numpy()))
+
+        return passes(keys)

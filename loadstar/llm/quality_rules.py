@@ -21,10 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.tables import read_table
+from loadstar.llm.bitfilter import BitFilter
+from loadstar.llm.tables import read_table, settle
 from loadstar.llm.textbytes import SpanHash, mix, spans, text_blocks, windows, words
 
+# N-gram buckets up to this many documents. Their number then grows with the square root of the
+# corpus, as vocabularies do.
 BUCKETS = 1 << 14
+BUCKET_DOCUMENTS = 10_000
 MIN_SCORE = -0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -37,7 +41,13 @@ _KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bucket_number(n_docs: int) -> int:
+    """Buckets for a corpus of ``n_docs`` documents, a power of two."""
+    growth = max(n_docs / BUCKET_DOCUMENTS, 1) ** 0.5
+    return BUCKETS << int(np.log2(growth) + 0.5)
+
+
+def _features(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and text index of every token unigram and bigram of a block."""
     starts, ends = spans(_KIND[data])
     hashes = SpanHash(data)(starts, ends)
@@ -45,33 +55,47 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     pairs = windows(hashes, 2)
     inside = owner[1:] == owner[:-1]
     both = np.concatenate([hashes, pairs[inside]])
-    return (both % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([owner, owner[:-1][inside]])
+    return (both % np.uint64(buckets)).astype(np.int64), np.concatenate([owner, owner[:-1][inside]])
 
 
-def bucket_counts(texts: DataFrame) -> np.ndarray:
+def bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
     """N-gram counts per bucket over all rows of a one-column text table."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch["text"].tolist()):
-                total += np.bincount(_features(data, offsets)[0], minlength=BUCKETS)
+                total += np.bincount(_features(data, offsets, buckets)[0], minlength=buckets)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": seen, "n": total[seen]})
 
     rows = (texts.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "bucket long, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).collect())
-    out = np.zeros(BUCKETS)
-    for r in rows:
-        out[r["bucket"]] = r["n"]
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    out = np.zeros(buckets)
+    out[rows["bucket"].to_numpy(np.int64)] = rows["n"]
     return out
 
 
+def trusted_counts(docs: DataFrame, trusted: DataFrame, buckets: int) -> np.ndarray:
+    """N-gram counts over the documents listed in ``trusted``, without moving their texts.
+
+    A bit filter picks the documents. The few that pass it without being
+    trusted are looked up by an exact join, and their counts taken off again.
+    """
+    def picked(ids: DataFrame) -> DataFrame:
+        return docs.where(F.col("doc_id").isNotNull() & BitFilter(ids, "doc_id").column(F.col("doc_id")))
+
+    hits = picked(trusted)
+    wrong = settle(hits.select("doc_id").join(trusted, "doc_id", "left_anti").distinct(), "untrusted_hits")
+    counts = bucket_counts(hits, buckets)
+    return counts if wrong.isEmpty() else counts - bucket_counts(picked(wrong).join(wrong, "doc_id", "left_semi"), buckets)
+
+
 def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Log ratio per bucket of the two add-one smoothed multinomials."""
     if not trusted.sum():
-        return np.zeros(BUCKETS)
-    return (np.log((trusted + 1) / (trusted.sum() + BUCKETS))
-            - np.log((corpus + 1) / (corpus.sum() + BUCKETS)))
+        return np.zeros(len(trusted))
+    return (np.log((trusted + 1) / (trusted.sum() + len(trusted)))
+            - np.log((corpus + 1) / (corpus.sum() + len(corpus))))
 
 
 def duplicate_lines(text: bytes | None) -> int:
@@ -106,9 +130,9 @@ def text_statistics(texts: list) -> np.ndarray:
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Return doc_id, the text statistics, base_failed, score and kept for every document."""
-    trusted = labels.where("quality = 1").select("doc_id").distinct()
-    ratios = log_ratios(bucket_counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")),
-                        bucket_counts(docs))
+    trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+    buckets = bucket_number(docs.count())
+    ratios = log_ratios(trusted_counts(docs.select("doc_id", "text"), trusted, buckets), bucket_counts(docs, buckets))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,8 +140,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             stats = text_statistics(texts)
             means = np.zeros(len(texts))
             for first, last, data, offsets in text_blocks(texts):
-                buckets, owner = _features(data, offsets)
-                total = np.bincount(owner, ratios[buckets], minlength=last - first)
+                found, owner = _features(data, offsets, len(ratios))
+                total = np.bincount(owner, ratios[found], minlength=last - first)
                 means[first:last] = total / np.maximum(np.bincount(owner, minlength=last - first), 1)
             failed = (stats[:, 0] < MIN_WORDS) | (100 * stats[:, 4] > MAX_REPEATED_PERCENT * stats[:, 0])
             out = pd.DataFrame(stats, columns=[c.split()[0] for c in STATS.split(", ")])

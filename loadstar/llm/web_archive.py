@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.tables import read_table
+from loadstar.llm.bitfilter import BitFilter
+from loadstar.llm.tables import read_table, settle
 from loadstar.session import work_folder
 
 MIN_SHARED_BYTES = 100
@@ -34,7 +35,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
     pages = pages.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("size", F.octet_length("html"))
     first = (pages.where(f"size >= {MIN_SHARED_BYTES}").groupBy("digest")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    rows = pages.join(first, "digest", "left").withColumn("again", F.expr("coalesce(page_id <> first, page_id is null and first is not null)"))
+    first = settle(first, "shared_payloads")
+    # Only pages whose payload may be shared go through the join.
+    key = F.xxhash64("digest")
+    may_share = BitFilter(first.select(key.alias("key")), "key").column(key)
+    alone = pages.where(~may_share).withColumn("first", F.lit(None).cast("long"))
+    rows = pages.where(may_share).join(first, "digest", "left").unionByName(alone).withColumn("again", F.expr("coalesce(page_id <> first, page_id is null and first is not null)"))
     line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
     # Line breaks are percent-encoded; a url's own %0A and %0D get one more level, so that reading is exact.
     target = F.regexp_replace("url", "%((?:25)*0[AD])", "%25$1")

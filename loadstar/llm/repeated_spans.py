@@ -1,21 +1,27 @@
 """Remove long byte strings that occur more than once in the corpus.
 
-A rolling hash picks, in every window of the given length, its smallest
-64-byte gram. The picks depend on the window's bytes alone, so equal windows
-pick equal grams at equal offsets, and the picks cut texts into overlapping
-phrases. The dictionary holds each distinct phrase once with its number of
-occurrences. A phrase that occurs twice is repeated whole. Only phrases that
-share a gram but differ elsewhere are compared window by window, once per
-dictionary entry.
+The corpus is never sorted byte by byte; it is parsed first. A rolling hash
+picks, in every window of the given length, its smallest 64-byte gram: the
+trigger. Equal windows have equal triggers at equal offsets, so the triggers cut
+texts into overlapping phrases of windows. The dictionary holds each distinct
+phrase once, with its number of occurrences. A phrase that occurs twice is
+repeated whole.
+
+Phrases that share a trigger but differ elsewhere are put in corpus order: first
+by the suffix of the phrase up to the trigger (suffix array of the dictionary),
+then by what follows the trigger (suffix array of the parse). Equal windows are
+neighbours in that order. A trigger with very many phrases is split by longer
+common strings, so that no task ever sorts an unbounded group.
 
 Null and empty texts have no bytes. Repeated rows count as separate texts and
-so remove each other's long strings.
+so remove each other's long strings. Very long texts are read in overlapping
+slices.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,11 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.tables import read_table, settle
-from loadstar.llm.textbytes import SpanHash, text_blocks
+from loadstar.llm.textbytes import SpanHash, mix, text_blocks
 
 LENGTH = 400
 GRAM = 64
+SLICE = 1 << 20
+LARGEST_GROUP = 1000   # phrases of one trigger that are sorted together
+BUCKET_BYTES = 2 << 20
+SPLIT_WIDTHS = (42, 1)
 _KEY = ["doc_id", "text_key"]
+_PHRASES = "doc_id long, text_key long, trigger long, phrase long, lo long, hi long, at long, n long"
+_SPANS = "doc_id long, text_key long, lo long, hi long"
 
 
 def _smallest(h: np.ndarray, width: int) -> np.ndarray:
@@ -41,96 +53,211 @@ def _smallest(h: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
+def _phrase_ids(h: SpanHash, lo: np.ndarray, hi: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (h(lo, hi + LENGTH) + (at - lo).astype(np.uint64)).view(np.int64)
+
+
 def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut texts into phrases: the windows from ``lo`` to ``hi`` share the trigger ``at``."""
     for batch in batches:
         doc, key = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
-        for first, _, data, offsets in text_blocks(batch["text"].tolist()):
-            if len(data) < LENGTH:
-                continue
+        slices = [(k, s, t[s:s + SLICE + LENGTH - 1]) for k, t in enumerate(batch["text"])
+                  for s in range(0, len(t) - LENGTH + 1, SLICE)]
+        text, base = (np.array([s[i] for s in slices], np.int64) for i in (0, 1))
+        for first, _, data, offsets in text_blocks([s[2] for s in slices]):
             h = SpanHash(data)
-            at = np.arange(len(data) - GRAM + 1)
-            grams = h(at, at + GRAM)
+            gram_at = np.arange(len(data) - GRAM + 1)
+            grams = h(gram_at, gram_at + GRAM)
             pick = _smallest(grams, LENGTH - GRAM + 1)
             start = np.arange(len(pick))
             owner = np.searchsorted(offsets, start, "right") - 1
             whole = start + LENGTH < offsets[owner + 1]
             start, pick, owner = start[whole], pick[whole], owner[whole]
-            if not len(start):
-                continue
             new = np.flatnonzero((np.diff(pick, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
             lo, hi = start[new], start[np.append(new[1:], len(start)) - 1]
-            p, o = pick[new], owner[new]
+            at, o = pick[new], owner[new]
+            shift = base[first + o] - offsets[o]
             yield pd.DataFrame({
-                "doc_id": doc[first + o], "text_key": key[first + o], "gram": grams[p].view(np.int64),
-                "phrase": (h(lo, hi + LENGTH) + (p - lo).astype(np.uint64)).view(np.int64),
-                "lo": lo - offsets[o], "hi": hi - offsets[o]})
+                "doc_id": doc[text[first + o]], "text_key": key[text[first + o]], "trigger": grams[at].view(np.int64),
+                "phrase": _phrase_ids(h, lo, hi, at), "lo": lo + shift, "hi": hi + shift, "at": at + shift, "n": 1})
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _phrase_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            h = SpanHash(np.frombuffer(row.text, np.uint8))
-            for entry in row.entries:
-                start = np.arange(entry["lo"], entry["hi"] + 1)
-                yield pd.DataFrame({"doc_id": row.doc_id, "text_key": row.text_key, "lo": start,
-                                    "window": h(start, start + LENGTH).view(np.int64), "n": entry["n"]})
+        for at in range(0, len(batch), 200):
+            rows = [(r.doc_id, r.text_key, e["trigger"], e["lo"], e["hi"], e["at"], e["n"], e["kinds"],
+                     r.text[e["lo"]:e["hi"] + LENGTH])
+                    for r in batch.iloc[at:at + 200].itertuples(index=False) for e in r.entries]
+            yield pd.DataFrame(rows, columns=[*_KEY, "trigger", "lo", "hi", "at", "n", "kinds", "data"])
+
+
+def _split(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Cut phrases into runs of at most ``width`` windows, keyed by the string that all windows of a run hold."""
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, last, data, offsets in text_blocks(batch["data"].tolist()):
+                part, h = batch.iloc[first:last], SpanHash(data)
+                lo, hi, at = (part[c].to_numpy() for c in ("lo", "hi", "at"))
+                low, high = (at - hi) // width, (at - lo) // width
+                row = np.repeat(np.arange(len(part)), high - low + 1)
+                run = np.arange(len(row)) - np.repeat(np.cumsum(high - low + 1) - (high + 1), high - low + 1)
+                near = at[row] - run * width
+                begin, end = np.maximum(lo[row], near - width + 1), np.minimum(hi[row], near)
+                shift = offsets[:-1][row] - lo[row]
+                common = h(near + shift, near - width + 1 + LENGTH + shift)
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].to_numpy()[row], "text_key": part["text_key"].to_numpy()[row],
+                    "trigger": mix(common + run.astype(np.uint64)).view(np.int64),
+                    "phrase": _phrase_ids(h, begin + shift, end + shift, at[row] + shift),
+                    "lo": begin, "hi": end, "at": at[row], "n": part["n"].to_numpy()[row]})
+    return split
+
+
+def suffix_ranks(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rank of every suffix ``data[i:ends[i]]`` in byte order; equal suffixes share a rank."""
+    at = np.arange(len(data))
+    longest = int((ends - at).max(initial=0))
+    rank, size = data.astype(np.int64) + 1, 1
+    while size < longest:
+        after = np.where(at + size < ends, rank[np.minimum(at + size, len(data) - 1)], 0)
+        rank = np.unique(rank * (rank.max() + 1) + after, return_inverse=True)[1] + 1
+        size *= 2
+    return rank
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges with the given starts and sizes, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _repeated_windows(part: pd.DataFrame) -> pd.DataFrame:
+    """Sort the windows of all phrases into corpus order and return the runs that equal a neighbour."""
+    texts = part["data"].tolist()
+    lo, hi, at = (part[c].to_numpy() for c in ("lo", "hi", "at"))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    begin = np.cumsum([0, *map(len, texts[:-1])])
+
+    head = at - lo + GRAM
+    ends = np.cumsum(head)
+    dictionary = suffix_ranks(data[_ranges(begin, head)], np.repeat(ends, head))
+
+    after = [t[k:] for t, k in zip(texts, (at - lo).tolist())]
+    parse = np.empty(len(after), np.int64)
+    parse[sorted(range(len(after)), key=after.__getitem__)] = np.arange(len(after))
+
+    sizes = hi - lo + 1
+    row, start = np.repeat(np.arange(len(part)), sizes), _ranges(begin, sizes)
+    suffix = dictionary[_ranges(ends - head, sizes)]
+    order = np.argsort(suffix * len(part) + parse[row])
+    window = SpanHash(data)(start, start + LENGTH)
+    same = (suffix[order][1:] == suffix[order][:-1]) & (window[order][1:] == window[order][:-1])
+    again = np.zeros(len(start), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
 
+    found = np.flatnonzero(again & (part["n"].to_numpy()[row] == 1))
+    new = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(row[found], prepend=-1) != 0))
+    first, last = found[new], found[np.append(new[1:], len(found)) - 1] if len(found) else found
+    r = row[first]
+    shift = lo[r] - begin[r]
+    return pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[r], "text_key": part["text_key"].to_numpy()[r],
+                         "lo": start[first] + shift, "hi": start[last] + shift})
 
-def _cut(text: bytes, lo: np.ndarray, hi: np.ndarray) -> tuple[bytes, int]:
-    """The text without the bytes of the given spans, and the number of runs removed."""
-    change = np.zeros(len(text) + 1, np.int64)
+
+def _same_text(left: str, right: str) -> list:
+    return [F.expr(f"{left}.{c} <=> {right}.{c}") for c in _KEY]
+
+
+def repeated_windows(texts: DataFrame, largest_group: int = LARGEST_GROUP) -> DataFrame:
+    """Runs ``lo`` to ``hi`` of window starts, per text, whose windows also start elsewhere."""
+    phrases = settle(texts.mapInPandas(_phrases, _PHRASES), "phrases")
+    found = []
+    for width in (*SPLIT_WIDTHS, None):
+        entries = settle(phrases.groupBy("trigger", "phrase").agg(
+            F.sum("n").alias("n"), F.min(F.struct(*_KEY, "lo", "hi", "at")).alias("first")), "dictionary")
+        found.append(phrases.join(entries.where("n > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
+                     .select(*_KEY, "lo", "hi"))
+        if width is None:
+            break
+        varied = entries.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        wanted = (entries.join(varied, "trigger").select("first.doc_id", "first.text_key", F.struct(
+            "trigger", "first.lo", "first.hi", "first.at", "n", "kinds").alias("entry"))
+            .groupBy(*_KEY).agg(F.collect_list("entry").alias("entries")))
+        parts = settle(texts.alias("t").join(wanted.alias("w"), _same_text("t", "w")).select("t.*", "w.entries").mapInPandas(
+            _phrase_bytes, "doc_id long, text_key long, trigger long, lo long, hi long, at long, n long, kinds long, data binary"),
+            "phrase_bytes")
+        small = parts.where(F.col("kinds") <= largest_group)
+        size = small.agg(F.sum(F.length("data"))).first()[0] or 0
+        bucket = F.pmod(F.xxhash64("trigger"), F.lit(size // BUCKET_BYTES + 1))
+        found.append(settle(small.groupBy(bucket.alias("bucket")).applyInPandas(_repeated_windows, _SPANS), "windows"))
+        phrases = settle(parts.where(F.col("kinds") > largest_group).mapInPandas(_split(width), _PHRASES), "phrases")
+        if phrases.isEmpty():
+            break
+    out = found[0]
+    for more in found[1:]:
+        out = out.union(more)
+    return out
+
+
+def _gone(size: int, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Which bytes of a text lie in a window that starts in one of the runs."""
+    change = np.zeros(size + 1, np.int64)
     np.add.at(change, lo, 1)
-    np.add.at(change, hi, -1)
-    gone = np.cumsum(change)[:-1] > 0
-    runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), runs
+    np.add.at(change, hi + LENGTH, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> str:
+    """The text without every character that lost a byte."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    lost = np.logical_or.reduceat(gone, starts)
+    return data[~np.repeat(lost, np.diff(starts, append=len(data)))].tobytes().decode()
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Return doc_id, text_key, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes of every row."""
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for r in batch.itertuples(index=False):
+            kept, text, runs = r.text, None, 0
+            if r.lo is not None:
+                data, gone = np.frombuffer(r.text, np.uint8), _gone(len(r.text), r.lo, r.hi)
+                kept, text = data[~gone].tobytes(), _whole_characters(data, gone)
+                runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+            rows.append((r.doc_id, r.text_key, len(r.text), len(r.text) - len(kept), runs,
+                         hashlib.sha256(kept).hexdigest(), text))
+        yield pd.DataFrame(rows, columns=["doc_id", "text_key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+
+
+def remove_repeats(docs: DataFrame, largest_group: int = LARGEST_GROUP) -> DataFrame:
+    """Return doc_id, text_key, n_bytes, n_removed, n_spans, kept_sha256 and kept_text of every row.
+
+    The digest is that of the remaining bytes. ``kept_text`` is null where
+    nothing was removed; a character that lost some of its bytes is left out whole.
+    """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
                         F.xxhash64("text").alias("text_key"))
-    phrases = settle(texts.mapInPandas(
-        _phrases, "doc_id long, text_key long, gram long, phrase long, lo long, hi long"), "phrases")
-    entries = settle(phrases.groupBy("gram", "phrase").agg(
-        F.count("*").alias("n"), F.min(F.struct(*_KEY, "lo", "hi")).alias("first")), "dictionary")
-    varied = entries.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    compare = (entries.join(varied, "gram", "left_semi").select("first.*", "n")
-               .groupBy(*_KEY).agg(F.collect_list(F.struct("lo", "hi", "n")).alias("entries")))
-    windows = settle(texts.dropDuplicates(_KEY).join(compare, _KEY).mapInPandas(
-        _windows, "doc_id long, text_key long, lo long, window long, n long"), "windows")
-    again = windows.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
-    single = windows.where("n = 1").join(again, "window", "left_semi").select(*_KEY, "lo", F.col("lo").alias("hi"))
-    whole = phrases.join(entries.where("n > 1").select("gram", "phrase"), ["gram", "phrase"], "left_semi")
-    spans = (whole.select(*_KEY, "lo", "hi").union(single).groupBy(*_KEY)
+    spans = (repeated_windows(texts, largest_group).groupBy(*_KEY)
              .agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi")))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                kept, runs = (r.text, 0) if r.lo is None else _cut(r.text, r.lo, r.hi + LENGTH)
-                rows.append((r.doc_id, r.text_key, len(r.text), len(r.text) - len(kept), runs,
-                             hashlib.sha256(kept).hexdigest(), kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    joined = texts.alias("t").join(spans.alias("s"), [F.expr(f"t.{c} <=> s.{c}") for c in _KEY], "left")
+    joined = texts.alias("t").join(spans.alias("s"), _same_text("t", "s"), "left")
     return joined.select("t.*", "s.lo", "s.hi").mapInPandas(
-        cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        _cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
 
 def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report what the removal of repeated strings takes from every document."""
-    return remove_repeats(read_table(spark, base_dir, "documents")).drop("kept", "text_key")
+    return remove_repeats(read_table(spark, base_dir, "documents")).drop("kept_text", "text_key")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents without their repeated strings; a character cut in two goes whole."""
-    kept = remove_repeats(docs).where("n_removed > 0").select(
-        *_KEY, F.expr("try_validate_utf8(cast(kept as string))").alias("valid"),
-        F.expr("make_valid_utf8(cast(kept as string))").alias("mended")).dropDuplicates(_KEY)
-    text = F.coalesce("valid", F.regexp_replace("mended", "�", ""), "text")
-    out = docs.withColumn("text_key", F.xxhash64("text")).join(kept, _KEY, "left").withColumn("text", text)
+    """The documents without their repeated strings; a character cut in two goes whole.
+
+    All rows and columns stay, whatever the columns are named. ``n_chars``, if
+    present, follows the new text. Null texts stay null.
+    """
+    kept = remove_repeats(docs).where("n_removed > 0").select(*_KEY, "kept_text").dropDuplicates(_KEY)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    text = F.coalesce("k.kept_text", "d.row.text")
+    row = F.col("d.row").withField("text", text)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return rows.alias("d").join(kept.alias("k"), _same_text("d", "k"), "left").select(row.alias("row")).select("row.*")

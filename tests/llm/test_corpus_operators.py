@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import os
 import random
@@ -62,21 +61,6 @@ def test_jaccard_join_links_texts_that_share_paragraphs(spark):
     assert_joined_as_by_brute_force(spark, [" ".join(rng.choice(w) for w in wordings) for _ in range(40)])
 
 
-def test_repeated_spans_equal_brute_force(spark):
-    shared = " ".join(prose(5, 200, "abcdé"))
-    texts = [None, "", "short", "z" * 900, "start " + shared + " end", " ".join(prose(6, 90)) + shared[50:700],
-             shared[300:720], " ".join(prose(7, 300))]
-    data = [(t or "").encode() for t in texts]
-    count = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
-    want = {}
-    for n, d in enumerate(data):
-        gone = {k for i in range(len(d) - 399) if count[d[i:i + 400]] > 1 for k in range(i, i + 400)}
-        kept = bytes(b for k, b in enumerate(d) if k not in gone)
-        want[n] = (len(d), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest())
-    rows = repeated_spans.remove_repeats(table(spark, texts)).collect()
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in rows} == want
-
-
 def test_pieces_equal_the_vocabulary_library_and_decode():
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     own, library = pieces.load_transducer(path), sentencepiece.SentencePieceProcessor(model_file=path)

@@ -1,16 +1,19 @@
 """Encode texts as vocabulary pieces with a weighted transducer, and decode them.
 
-The transducer chains three steps: the normaliser (blanks become a marker, and
-one marker leads the text), an arc per piece, and byte arcs for characters
-that no piece spells. The vocabulary is one of ranked merges, so the weight of
-an arc depends on the piece before it: one if merging would leave the two
-apart, infinite if it would not. Composing the transducer with a text gives a
-lattice, whose shortest path in the tropical semiring is the encoding that the
-merges define. No piece spans the start of a marker run or a line end, so paths are
-found per segment and kept for segments that come again.
-
-Null texts encode to null; empty texts to no pieces. Decoding gives back the
-exact text.
+The transducer is compiled once, into states and their arcs. It chains three
+steps: the normaliser (a blank is read as a marker, and one marker leads the
+text), a chain of arcs per piece, and byte arcs for characters that no piece
+spells. The vocabulary is one of ranked merges, so the weight of a piece depends
+on the piece before it: zero if merging would leave the two apart, infinite if it
+would not. The merge that made each piece is stored when compiling, and tells
+the weight without merging text again. Composing the transducer with a text
+gives a lattice, whose shortest path in the tropical semiring is the encoding
+that the merges define. No piece spans the start of a marker run or a line end,
+so paths are found per segment and kept for segments that come again.
+
+Null texts encode to null; empty texts to no pieces; repeated rows are encoded
+each. Decoding gives back the text, with markers of its own read as blanks: the
+vocabulary has one piece for both.
 """
 
 from __future__ import annotations
@@ -30,8 +33,8 @@ MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 KEPT_SEGMENTS = 200_000
 KEPT_PAIRS = 500_000
-INFINITE = float("inf")
-_SEGMENT = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
+SPELLED = -1   # stands for a character spelled in bytes: it merges with nothing
+_SEGMENT = re.compile(f"\n|[ {MARK}]+[^ {MARK}\n]*|[^ {MARK}\n]+")
 
 
 class PieceTransducer:
@@ -42,64 +45,126 @@ class PieceTransducer:
         self.byte_ids = byte_ids
         self.byte_of = {piece: b for b, piece in enumerate(byte_ids)}
         special = set(byte_ids)
-        self.arcs = {p: i for i, (p, _) in enumerate(pieces) if p and i not in special}
-        self.score = {p: pieces[i][1] for p, i in self.arcs.items()}
-        if any("\n" in p or re.search(f"[^{MARK}]{MARK}", p) for p in self.arcs):
+        self.ids = {p: i for i, (p, _) in enumerate(pieces) if p and i not in special}
+        if any("\n" in p or re.search(f"[^{MARK}]{MARK}", p) for p in self.ids):
             raise ValueError("a piece spans two segments")
-        self.longest = max(map(len, self.arcs))
-        self._weights: dict[tuple[str, str], float] = {}
+        self.rank = [-score for _, score in pieces]
+        self._parts: dict[int, tuple[int, int]] = {}   # the two pieces whose merge made a piece
+        self._unordered: set[int] = set()              # pieces made from one of a later rank
+        self._arcs: list[dict[str, int]] = [{}]        # by state: character to next state
+        self._ends: list[int | None] = [None]          # by state: the piece spelled so far
+        for piece, i in self.ids.items():
+            if self._compile_merge(piece, i):
+                self._compile_arcs(piece, i)
+        self._apart: dict[tuple[int, int], bool] = {}
         self._paths: dict[str, list[int]] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge the best-scored neighbours of a short text until none is left."""
-        parts = list(text)
+    def _merge(self, parts: list[str]) -> tuple[list[str], list[tuple[str, str]]]:
+        """Merge the best-ranked neighbours until none is left; also return the merges made."""
+        made = []
         while True:
-            score, at = max(((self.score.get(a + b, -INFINITE), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))),
-                            default=(-INFINITE, 0))
-            if score == -INFINITE:
-                return parts
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-
-    def weight(self, before: str, piece: str) -> float:
-        """The weight of an arc for ``piece`` that follows ``before`` (empty at the start)."""
-        known = self._weights.get((before, piece))
-        if known is None:
-            if len(self._weights) >= KEPT_PAIRS:
-                self._weights.clear()
-            apart = self._merged(before + piece) == ([before, piece] if before else [piece])
-            known = self._weights[before, piece] = 1.0 if apart else INFINITE
-        return known
+            pairs = [(self.rank[self.ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
+            if not pairs:
+                return parts, made
+            at = min(pairs)[1]
+            made.append((parts[at], parts[at + 1]))
+            parts = parts[:at] + [parts[at] + parts[at + 1]] + parts[at + 2:]
+
+    def _compile_merge(self, piece: str, i: int) -> bool:
+        """Store how merging makes the piece; false if it never does."""
+        if len(piece) == 1:
+            self.rank[i] = -1.0
+            return True
+        parts, made = self._merge(list(piece))
+        if len(parts) > 1:
+            return False
+        self._parts[i] = self.ids.get(made[-1][0], SPELLED), self.ids.get(made[-1][1], SPELLED)
+        order = [self.rank[self.ids[a + b]] for a, b in made]
+        if order != sorted(order) or SPELLED in self._parts[i]:
+            self._unordered.add(i)
+        return True
+
+    def _compile_arcs(self, piece: str, i: int) -> None:
+        state = 0
+        for c in piece:
+            arcs = self._arcs[state]
+            if c not in arcs:
+                arcs[c] = len(self._arcs)
+                if c == MARK:
+                    arcs[" "] = arcs[c]
+                self._arcs.append({})
+                self._ends.append(None)
+            state = arcs[c]
+        self._ends[state] = i
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are.
+
+        Undo the merges of both pieces, latest first. At each step the two parts
+        at the border must not have a merge of their own that comes before the
+        merge just undone.
+        """
+        if left == SPELLED or right == SPELLED:
+            return True
+        if left in self._unordered or right in self._unordered:
+            pair = [self.text[left], self.text[right]]
+            return self._merge(list("".join(pair)))[0] == pair
+        ids, rank, text, parts = self.ids, self.rank, self.text, self._parts
+        limit, tie = float("inf"), False
+        while True:
+            both = ids.get(text[left] + text[right])
+            if both is not None and (rank[both] < limit or tie and rank[both] == limit):
+                return False
+            if right in parts and rank[right] >= rank[left]:
+                limit, tie, right = rank[right], True, parts[right][0]
+            elif left in parts:
+                limit, tie, left = rank[left], False, parts[left][1]
+            else:
+                return True
 
     def shortest_path(self, segment: str) -> list[int]:
-        """Piece ids of the cheapest path through the segment's lattice."""
-        n, arcs = len(segment), self.arcs
-        best, last = [0.0] + [INFINITE] * n, [""] * (n + 1)
+        """Piece ids of the path of finite weight through the segment's lattice."""
+        n, all_arcs, ends, apart = len(segment), self._arcs, self._ends, self._apart
+        last: list[int | None] = [None] * (n + 1)
+        start = [0] * (n + 1)
+        last[0] = SPELLED
         for i in range(n):
-            if best[i] == INFINITE:
-                continue
-            for j in range(i + 1, min(i + self.longest, n) + 1):
-                piece = segment[i:j]
-                if piece in arcs or j == i + 1:
-                    cost = best[i] + self.weight(last[i], piece)
-                    if cost < best[j]:
-                        best[j], last[j] = cost, piece
+            before, state, j = last[i], 0, i
+            while j < n:
+                state = all_arcs[state].get(segment[j])
+                j += 1
+                if state is None:
+                    break
+                piece = ends[state]
+                if piece is None or last[j] is not None:
+                    continue
+                free = apart.get((before, piece))
+                if free is None:
+                    if len(apart) >= KEPT_PAIRS:
+                        apart.clear()
+                    free = apart[before, piece] = self.stay_apart(before, piece)
+                if free:
+                    last[j], start[j] = piece, i
+            if last[i + 1] is None:
+                last[i + 1], start[i + 1] = SPELLED, i
         out, j = [], n
         while j:
-            piece = last[j]
-            out.extend([arcs[piece]] if piece in arcs else [self.byte_ids[b] for b in reversed(piece.encode())])
-            j -= len(piece)
+            piece, i = last[j], start[j]
+            out.extend([self.byte_ids[b] for b in reversed(segment[i:j].encode())] if piece == SPELLED else [piece])
+            j = i
         return out[::-1]
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
-        for segment in _SEGMENT.findall(MARK + text.replace(" ", MARK)) if text else ():
-            path = self._paths.get(segment)
+        paths = self._paths
+        for segment in _SEGMENT.findall(" " + text) if text else ():
+            path = paths.get(segment)
             if path is None:
                 path = self.shortest_path(segment)
-                if len(self._paths) >= KEPT_SEGMENTS:
-                    self._paths.clear()
+                if len(paths) >= KEPT_SEGMENTS:
+                    paths.clear()
                 if len(segment) <= 64:
-                    self._paths[segment] = path
+                    paths[segment] = path
             out += path
         return out
 

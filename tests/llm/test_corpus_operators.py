@@ -64,11 +64,24 @@ def test_jaccard_join_links_texts_that_share_paragraphs(spark):
 def test_pieces_equal_the_vocabulary_library_and_decode():
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     own, library = pieces.load_transducer(path), sentencepiece.SentencePieceProcessor(model_file=path)
-    for text in ["", " ", "  two  blanks ", "Line\n\nends\tand 12,500 numbers", "naïve Ａ 梦 \U0001f600", "a" * 300]:
+    rng, known = random.Random(3), [p.replace(pieces.MARK, " ") for p in pieces.load_transducer(path).ids]
+    texts = ["", " ", "  two  blanks ", "Line\n\nends\tand 12,500 numbers", "naïve Ａ 梦 \U0001f600", "a" * 300]
+    texts += ["".join(rng.choices(known, k=4)) for _ in range(3000)] + ["".join(rng.choices("aabehinorst' .\n", k=30)) for _ in range(3000)]
+    for text in texts:
         assert own.encode(text) == library.encode(text)
         assert own.decode(own.encode(text)) == text
 
 
+def test_pieces_of_odd_rows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    long = "word " * 100_000
+    rows = pieces.encode_documents(table(spark, [None, "", "same", "same", long, "a▁b"]), pieces.load_transducer(path)).collect()
+    got = {r["doc_id"]: r for r in rows}
+    assert (got[0]["n_pieces"], got[0]["piece_ids"], got[1]["piece_ids"]) == (0, None, [])
+    assert got[2]["piece_ids"] == got[3]["piece_ids"] and got[4]["n_pieces"] > 100_000
+    assert all(got[i]["round_trip"] for i in range(1, 6))
+
+
 def test_archive_stores_shared_payloads_once(spark, tmp_path):
     page = "<p>\r\n\r\n é" + "x" * 200
     rows = [(3, "u3", page), (1, "u1", page), (2, "u\n2", page), (4, None, None), (5, "u5", "tiny"), (6, "u6", "tiny")]

@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar.llm.bitfilter import BitFilter
 from loadstar.llm.tables import read_table, settle
 from loadstar.llm.textbytes import SpanHash, mix, text_blocks
 
@@ -175,15 +176,17 @@ def repeated_windows(texts: DataFrame, largest_group: int = LARGEST_GROUP) -> Da
     for width in (*SPLIT_WIDTHS, None):
         entries = settle(phrases.groupBy("trigger", "phrase").agg(
             F.sum("n").alias("n"), F.min(F.struct(*_KEY, "lo", "hi", "at")).alias("first")), "dictionary")
-        found.append(phrases.join(entries.where("n > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
-                     .select(*_KEY, "lo", "hi"))
+        known = entries.where("n > 1").select("trigger", "phrase")
+        maybe = phrases.where(BitFilter(known, "phrase").column(F.col("phrase")))
+        found.append(maybe.join(known, ["trigger", "phrase"], "left_semi").select(*_KEY, "lo", "hi"))
         if width is None:
             break
         varied = entries.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1")
-        wanted = (entries.join(varied, "trigger").select("first.doc_id", "first.text_key", F.struct(
+        wanted = settle(entries.join(varied, "trigger").select("first.doc_id", "first.text_key", F.struct(
             "trigger", "first.lo", "first.hi", "first.at", "n", "kinds").alias("entry"))
-            .groupBy(*_KEY).agg(F.collect_list("entry").alias("entries")))
-        parts = settle(texts.alias("t").join(wanted.alias("w"), _same_text("t", "w")).select("t.*", "w.entries").mapInPandas(
+            .groupBy(*_KEY).agg(F.collect_list("entry").alias("entries")), "entries")
+        asked = texts.where(BitFilter(wanted, "text_key").column(F.col("text_key")))
+        parts = settle(asked.alias("t").join(wanted.alias("w"), _same_text("t", "w")).select("t.*", "w.entries").mapInPandas(
             _phrase_bytes, "doc_id long, text_key long, trigger long, lo long, hi long, at long, n long, kinds long, data binary"),
             "phrase_bytes")
         small = parts.where(F.col("kinds") <= largest_group)
@@ -236,10 +239,12 @@ def remove_repeats(docs: DataFrame, largest_group: int = LARGEST_GROUP) -> DataF
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
                         F.xxhash64("text").alias("text_key"))
-    spans = (repeated_windows(texts, largest_group).groupBy(*_KEY)
-             .agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi")))
-    joined = texts.alias("t").join(spans.alias("s"), _same_text("t", "s"), "left")
-    return joined.select("t.*", "s.lo", "s.hi").mapInPandas(
+    spans = settle(repeated_windows(texts, largest_group).groupBy(*_KEY)
+                   .agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi")), "spans")
+    maybe = BitFilter(spans, "text_key").column(F.col("text_key"))
+    joined = texts.where(maybe).alias("t").join(spans.alias("s"), _same_text("t", "s"), "left").select("t.*", "s.lo", "s.hi")
+    untouched = texts.where(~maybe).select("*", *(F.lit(None).cast("array<long>").alias(c) for c in ("lo", "hi")))
+    return joined.union(untouched).mapInPandas(
         _cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
 

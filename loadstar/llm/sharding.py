@@ -41,10 +41,26 @@ def lookup_table(shards: tuple[str, ...], slots: int = SLOTS) -> list[str]:
     return table
 
 
+def _free_names(docs: DataFrame, *taken: str) -> DataFrame:
+    """Append ``_given`` to the names of columns that clash with ``taken``, as often as it needs."""
+    used = {c.lower() for c in docs.columns}
+    for column in docs.columns:
+        if column.lower() in taken:
+            name = column
+            while name.lower() in used:
+                name += "_given"
+            used.add(name.lower())
+            docs = docs.withColumnRenamed(column, name)
+    return docs
+
+
 def assign_shards(docs: DataFrame, shards: tuple[str, ...] = SHARDS, slots: int = SLOTS) -> DataFrame:
-    """Add the columns slot and shard; the broadcast table has ``slots`` rows at any corpus size."""
+    """Add the columns slot and shard; the broadcast table has ``slots`` rows at any corpus size.
+
+    Columns of these names that the documents bring along are kept as slot_given and shard_given.
+    """
     table = docs.sparkSession.createDataFrame(list(enumerate(lookup_table(shards, slots))), "slot long, shard string")
-    placed = docs.drop("slot", "shard").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)))
+    placed = _free_names(docs, "slot", "shard").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)))
     return placed.join(F.broadcast(table), "slot").select(*placed.columns, "shard")
 
 

@@ -177,6 +177,14 @@ def test_shards_hold_whole_documents_in_several_files(spark, tmp_path):
     assert all(len(list((tmp_path / "s" / f"shard={x}").glob("*.parquet"))) > 1 for x in "ab")
 
 
+def test_shards_keep_columns_of_the_same_name(spark):
+    docs = spark.createDataFrame([(1, "mine", 5, 6), (1, "mine", 5, 6), (None, None, None, None)],
+                                 "doc_id long, Shard string, slot int, slot_given int")
+    out = sharding.assign_shards(docs, ("a", "b"), 11)
+    assert out.columns == ["doc_id", "Shard_given", "slot_given_given", "slot_given", "slot", "shard"]
+    assert sorted((tuple(r)[:4] for r in out.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
+
+
 @pytest.mark.parametrize("run", [
     lambda d, s: jaccard_join.near_duplicates(d), lambda d, s: repeated_spans.remove_repeats(d),
     lambda d, s: language_id.identify(d), lambda d, s: sharding.assign_shards(d, ("a", "b"), 11),

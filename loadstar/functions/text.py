@@ -71,6 +71,18 @@ def calendar_day(c: Column | str) -> Column:
     return F.when(written, F.try_to_date(F.translate(text, "/", "-"), "yyyy-MM-dd"))
 
 
+def iso_day(c: Column | str) -> Column:
+    """Text written YYYY-MM-DD → date; any other text, and days that do not exist, → null."""
+    return F.when(_col(c).contains("-"), calendar_day(c))
+
+
+def moment(c: Column | str) -> Column:
+    """Text written YYYY-MM-DD hh:mm:ss or YYYY/MM/DD hh:mm:ss → timestamp without zone; any other text → null."""
+    text = _col(c)
+    written = text.rlike(r"^[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(written, F.translate(text, "/", "-").try_cast("timestamp_ntz"))
+
+
 def timestamp_text(c: Column | str) -> Column:
     """Timestamp → 'yyyy-MM-ddTHH:mm:ss' (literal T, no zone, no fraction)."""
     return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss")

@@ -14,6 +14,8 @@ result is checkpointed to the shared checkpoint folder, which bounds lineage
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,3 +172,71 @@ def levels(links: DataFrame, jobs: DataFrame, reach: DataFrame | None = None) ->
     return (all_jobs.join(longest, "job", "left").join(upstream, "job", "left")
             .select("job", F.col("level").cast("int").alias("level"),
                     F.coalesce("upstream", F.lit(0)).cast("bigint").alias("upstream")))
+
+
+def failed_jobs(lines: DataFrame) -> DataFrame:
+    """Distinct jobs with a node line whose last status is 'failure'."""
+    status = F.split_part("line", F.lit(","), F.lit(3))
+    return node_jobs(lines.where(F.col("line").startswith("node,") & (status == "failure"))).distinct()
+
+
+def downstream(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The jobs of ``starts`` and every job that they lead to, ``JUMP`` links a round.
+
+    Keeps one row per job, never pairs of jobs.
+    """
+    near = reduce(DataFrame.union, walks(links, JUMP)).distinct().checkpoint(eager=True)
+    reached = frontier = starts.select("job").distinct().checkpoint(eager=True)
+    rounds = 0
+    while not frontier.isEmpty():
+        frontier = (frontier.join(near, F.col("job") == F.col("src")).select(F.col("dst").alias("job")).distinct()
+                    .join(reached, "job", "left_anti").checkpoint(eager=True))
+        reached = reached.union(frontier)
+        rounds += 1
+        if rounds % CHECKPOINT_EVERY == 0:
+            reached = reached.checkpoint(eager=True)
+    return reached
+
+
+def waves(links: DataFrame, jobs: DataFrame) -> DataFrame:
+    """(job, wave): the longest chain of ``links`` that ends at each job; null on or behind a cycle.
+
+    Each round takes the jobs that wait for nothing any more and lets their
+    children wait for one job less. A job is thus taken one round after the last
+    of its parents, which is the length of its longest chain, and jobs on or
+    behind a cycle are never taken.
+    """
+    links = links.checkpoint(eager=True)
+    waits = links.groupBy(F.col("child").alias("job")).agg(F.count("*").alias("_waits"))
+    waiting = (jobs.join(waits, "job", "left").select("job", F.coalesce("_waits", F.lit(0)).alias("_waits"))
+               .checkpoint(eager=True))
+    placed = waiting.limit(0).select("job", F.lit(None).cast("int").alias("wave"))
+    wave = 0
+    while True:
+        ready = waiting.where("_waits = 0").select("job")
+        if ready.isEmpty():
+            return placed.union(waiting.select("job", F.lit(None).cast("int")))
+        placed = placed.union(ready.select("job", F.lit(wave)))
+        freed = (ready.join(links, F.col("job") == F.col("parent"))
+                 .groupBy(F.col("child").alias("job")).agg(F.count("*").alias("_freed")))
+        waiting = (waiting.where("_waits > 0").join(freed, "job", "left")
+                   .select("job", (F.col("_waits") - F.coalesce("_freed", F.lit(0))).alias("_waits"))
+                   .checkpoint(eager=True))
+        wave += 1
+        if wave % CHECKPOINT_EVERY == 0:
+            placed = placed.checkpoint(eager=True)
+
+
+def rerun_plan(lines: DataFrame) -> DataFrame:
+    """(job, failed, wave) of every job that failed or depends on one that did.
+
+    Running the waves in order repairs a job's inputs before it starts. Jobs on
+    or behind a dependency cycle have no wave.
+    """
+    checkpoint_root(lines.sparkSession)
+    links = edges(lines).checkpoint(eager=True)
+    failed = failed_jobs(lines).checkpoint(eager=True)
+    again = downstream(links, failed).checkpoint(eager=True)
+    among = links.join(again.withColumnRenamed("job", "parent"), "parent", "left_semi")
+    return (waves(among, again).join(failed.withColumn("_failed", F.lit(True)), "job", "left")
+            .select("job", F.coalesce("_failed", F.lit(False)).alias("failed"), "wave"))

@@ -53,6 +53,26 @@ def collapse_latest(staged: DataFrame, key_columns: Sequence[str], value_columns
                     *[F.col(f"_w.{c}").alias(c) for c in ordered]))
 
 
+def settle_repeats(rows: DataFrame, key_columns: Sequence[str], repeats: str = "all",
+                   latest_by: str | None = None) -> DataFrame:
+    """What to do with rows that share a key: ``fail``, keep the ``latest`` by a named column, or keep ``all``.
+
+    Of rows equally late, the one with the greatest other values stays. Null and
+    empty keys are one key.
+    """
+    if repeats == "all":
+        return rows
+    if repeats == "fail":
+        shared = rows.groupBy(key_column(key_columns).alias(KEY)).count().where("count > 1").limit(5).collect()
+        if shared:
+            raise ValueError(f"repeated keys: {sorted(r[KEY] for r in shared)}")
+        return rows
+    if repeats == "latest" and latest_by is not None:
+        order = (latest_by, *[c for c in rows.columns if c != latest_by])
+        return collapse_latest(rows, key_columns, rows.columns, order).select(*rows.columns)
+    raise ValueError(f"repeats must be fail, all, or latest with a column to go by, not {repeats!r}")
+
+
 def max_surrogate_key(stored: DataFrame, id_column: str = "dw_id") -> DataFrame:
     """One row: the numeric maximum id, 0 for an empty table."""
     return stored.agg(F.coalesce(F.max(F.col(id_column).cast("bigint")), F.lit(0).cast("bigint"))

@@ -45,14 +45,21 @@ def partition_day(df: DataFrame) -> DataFrame:
     return df.withColumn("p_date", strip_prefix("prt_path", PARTITION_PREFIX))
 
 
-def numeric_parse_failures(df: DataFrame) -> DataFrame:
+def numeric_parse_failures(df: DataFrame, columns: list[str] = AMOUNT_FIELDS) -> DataFrame:
     """Non-empty numeric-field texts that do not read as numbers, with counts."""
-    long = df.unpivot([], AMOUNT_FIELDS, "column_name", "raw_value")
+    long = df.unpivot([], columns, "column_name", "raw_value")
     bad = long.where(F.col("raw_value").isNotNull() & ~F.col("raw_value").rlike(r"^\s*$")
                      & parse_number("raw_value").isNull())
     return bad.groupBy("column_name", "raw_value").agg(F.count("*").alias("rows"))
 
 
+def require_numbers(df: DataFrame, columns: list[str]) -> None:
+    """Fail when a text in ``columns`` is neither empty nor a number; the message names a few of them."""
+    bad = numeric_parse_failures(df, columns).limit(5).collect()
+    if bad:
+        raise ValueError("not numbers: " + ", ".join(f"{r['column_name']}={r['raw_value']!r}" for r in bad))
+
+
 def partition_listing(df: DataFrame) -> DataFrame:
     """Per partition: rows and distinct orders."""
     return (partition_day(df).groupBy("p_date")

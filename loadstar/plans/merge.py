@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadstar.operators import merge as mg
 from loadstar.operators.history import category_changes
-from loadstar.plans.sqltext import staged_rows
+from loadstar.plans.sqltext import csv_fields, staged_rows
 from loadstar.session import work_folder
 from loadstar.sinks.tables import publish_version
 from loadstar.sources import staging as st
@@ -197,3 +197,45 @@ SELECT barcode, COUNT(*) AS versions,
        COUNT(*) FILTER (WHERE nth > 1 AND category IS DISTINCT FROM before) AS category_changes
 FROM c GROUP BY barcode
 """
+
+
+SHOW_TABLE = "d_show_schedule"
+# Result columns and the header names under which deliveries bring them.
+SHOW_COLUMNS = {"show_id": ("show_id",), "start_time": ("start_time", "start_at"), "host": ("host",), "title": ("title",)}
+
+
+def load_by_own_header(spark: SparkSession, lines: DataFrame, staged_table: str, columns: dict[str, tuple[str, ...]],
+                       key: str, table_name: str, table_root: str, repeats: str = "all",
+                       latest_by: str | None = None) -> str:
+    """Load files with differing headers into the keyed table ``table_name``; return its new version's folder.
+
+    Ids number the rows by ``key``, then by file and line. ``repeats`` says what
+    happens to rows that share a key (see ``operators.merge.settle_repeats``);
+    with ``fail`` nothing is written.
+    """
+    rows = mg.settle_repeats(st.read_by_own_header(lines, staged_table, columns), [key], repeats, latest_by)
+    ordered = rows.withColumn("_order", F.struct(key, "path", "line_no"))
+    numbered = mg.assign_surrogate_keys(ordered, "_order", 0)
+    return publish_version(spark, numbered.select(F.lit("").alias("prt_path"), "dw_id", *columns), table_name, table_root)
+
+
+def show_schedule_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all show schedules, however their files name and order the columns, and return the table."""
+    name = f"loadstar_{uuid.uuid4().hex[:12]}.{SHOW_TABLE}"
+    load_by_own_header(spark, read_table(spark, base_dir, "staged_lines"), SHOW_TABLE, SHOW_COLUMNS, "show_id",
+                       name, work_folder(spark, SHOW_TABLE))
+    return spark.table(name)
+
+
+SHOW_SCHEDULE_LOAD_SQL = f"""
+WITH s AS (SELECT path, line_no, line, {csv_fields('line')} AS f FROM staged_lines
+           WHERE starts_with(path, 'stg.db/{SHOW_TABLE}/')),
+r AS (SELECT d.path, d.line_no, d.f[list_position(h.f, 'show_id')] AS show_id,
+             d.f[COALESCE(NULLIF(list_position(h.f, 'start_time'), 0), list_position(h.f, 'start_at'))] AS start_time,
+             d.f[list_position(h.f, 'host')] AS host, d.f[list_position(h.f, 'title')] AS title
+      FROM s d JOIN s h ON h.path = d.path AND h.line_no = 0
+      WHERE d.line_no >= 1 AND regexp_replace(d.line, '\\r$', '') <> '')
+SELECT '' AS prt_path, row_number() OVER (ORDER BY show_id NULLS FIRST, path, line_no) AS dw_id,
+       show_id, start_time, host, title
+FROM r
+"""

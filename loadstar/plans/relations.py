@@ -153,3 +153,8 @@ def job_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every job's run level (longest chain from a root) and upstream job count."""
     lines = _graph(spark, base_dir)
     return gr.levels(gr.edges(lines), gr.node_jobs(lines))
+
+
+def rerun_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The jobs that must run again after a night with failures, in waves."""
+    return gr.rerun_plan(_graph(spark, base_dir))

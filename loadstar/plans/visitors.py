@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadstar.operators import visitors as vs
 from loadstar.plans.staging import PARTITION_LOAD_SQL, loaded_activity
-from loadstar.sources.warehouse import read_table
+from loadstar.session import work_folder
+from loadstar.sources.warehouse import read_table, table_path
+from loadstar.streaming.visits import collect_visits, stored_visits
 
 
 def activity_retention(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,3 +46,22 @@ SELECT a.day, COUNT(DISTINCT a.user_id) AS users, COUNT(DISTINCT p.user_id) AS b
 FROM active a LEFT JOIN paid p ON a.user_id = p.user_id AND a.day = p.day
 GROUP BY a.day
 """
+
+
+def activity_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits and time stayed per user and day, from the event table read as a stream."""
+    root = work_folder(spark, "visits")
+    # Streams read a folder or a pattern, and a table may be a single file; braces make its exact name a pattern.
+    collect_visits(spark, table_path(base_dir, "{events}"), f"{root}/pieces", f"{root}/checkpoint")
+    return stored_visits(spark, f"{root}/pieces")
+
+
+ACTIVITY_FROM_EVENTS_SQL = """
+WITH e AS (SELECT user_id, ts, COALESCE(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, true)
+                  AS starts
+           FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT user_id, ts, SUM(starts::INT) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM e),
+s AS (SELECT user_id, MIN(ts) AS began, MAX(ts) AS ended FROM v GROUP BY user_id, visit)
+SELECT user_id, began::DATE AS day, COUNT(*) AS visits, SUM(epoch_us(ended) - epoch_us(began)) / 1e6 AS stay_seconds
+FROM s GROUP BY 1, 2
+"""

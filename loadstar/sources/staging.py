@@ -172,3 +172,29 @@ def doubtful_rows(lines: DataFrame, keyed_tables: tuple[str, ...]) -> DataFrame:
     repeated = (keyed.join(shared, ["table_name", "_key"], "left_semi")
                 .select(*data.columns, F.lit("repeated_key").alias("reason")))
     return uneven.union(missing).union(repeated).select("table_name", "path", "line_no", "reason", "line")
+
+
+def read_by_own_header(lines: DataFrame, table: str, columns: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Data lines of a staged table whose files name or order their columns differently.
+
+    ``columns`` maps each result column to the header names accepted for it; the
+    first one that a file's header has is read, and a column that a file lacks is
+    null. Files without a header line give no rows. Returns path, line_no and
+    ``columns``.
+    """
+    files = files_of_table(lines, table).select("path", "line_no", without_cr("line").alias("_text"))
+    headers = files.where("line_no = 0")
+    width = headers.agg(F.max(field_count("_text"))).first()[0] or 1
+    names = [f"f{i}" for i in range(width)]
+
+    def split(part: DataFrame, *keep: str) -> DataFrame:
+        row = F.from_csv("_text", ", ".join(f"{n} STRING" for n in names), CSV_OPTIONS)
+        return part.select(*keep, row.alias("_row")).select(*keep, F.array(*[F.col("_row")[n] for n in names]).alias("_f"))
+
+    def position(accepted: tuple[str, ...]) -> Column:
+        return F.coalesce(*[F.nullif(F.array_position("_f", F.lit(name)), F.lit(0)) for name in accepted])
+
+    places = split(headers, "path").select("path", *[position(a).cast("int").alias(f"_at_{c}") for c, a in columns.items()])
+    data = split(files.where("line_no >= 1 AND _text <> ''"), "path", "line_no")
+    return data.join(places, "path").select(
+        "path", "line_no", *[F.get("_f", F.col(f"_at_{c}") - 1).alias(c) for c in columns])

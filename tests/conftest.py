@@ -12,7 +12,8 @@ import pytest
 from loadstar.session import build_session
 
 TABLES = ["order_lines", "user_activity", "staged_lines", "product_dim", "sheet_cells", "entity_groups",
-          "report_store", "scheduler_graph", "authors", "books", "product_dim_versions"]
+          "report_store", "scheduler_graph", "authors", "books", "product_dim_versions", "orders", "customer",
+          "nation", "region", "events"]
 
 
 @pytest.fixture(scope="session")

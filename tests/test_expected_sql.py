@@ -10,6 +10,7 @@ from loadstar.plans import orders as od
 from loadstar.plans import refresh as rf
 from loadstar.plans import relations as rl
 from loadstar.plans import reports as rp
+from loadstar.plans import sales as sl
 from loadstar.plans import scorecard as sc
 from loadstar.plans import staging as st
 from loadstar.plans import visitors as vs
@@ -71,6 +72,10 @@ CASES = [
     (od.bought_together, od.BOUGHT_TOGETHER_SQL),
     (vs.activity_retention, vs.ACTIVITY_RETENTION_SQL),
     (vs.visit_conversion, vs.VISIT_CONVERSION_SQL),
+    (sl.sales_scorecard, sl.SALES_SCORECARD_SQL),
+    (sl.restated_category_sales, sl.RESTATED_CATEGORY_SALES_SQL),
+    (mg.show_schedule_load, mg.SHOW_SCHEDULE_LOAD_SQL),
+    (vs.activity_from_events, vs.ACTIVITY_FROM_EVENTS_SQL),
     (rf.warehouse_refresh, rf.WAREHOUSE_REFRESH_SQL),
 ]
 

@@ -3,8 +3,9 @@
 Passages that speak of a licence are compared with templates by the cosine of
 their TF-IDF vectors: lines, paragraphs, comments and the whole file, against
 identifiers, common headers and full licence texts. A version must be named to
-be reported. A file takes its best matching passage. Files without a
-match inherit from licence files (``LICENSE``, ``COPYING``, ``NOTICE``): the
+be reported. A file takes its best matching passage. SPDX expressions go before
+everything else in a file and are reported in full, and what a text says it is
+not licensed under does not count. Files without a match inherit from licence files (``LICENSE``, ``COPYING``, ``NOTICE``): the
 nearest folder on their path that holds one decides, ties going to the better
 match and then to the name.
 
@@ -52,10 +53,36 @@ STATEMENTS = [
     ("BSD-3-Clause", "Use of this source code is governed by a BSD 3-Clause license"), ("BSD-3-Clause", "BSD 3-Clause License"),
     ("BSD-2-Clause", "Use of this source code is governed by a BSD 2-Clause license"), ("BSD-2-Clause", "BSD 2-Clause License"),
 ]
+#: The notices that the GNU licences ask files to carry, for their name and version.
+GNU_NOTICES = [
+    "This program is free software; you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation; either version {} of the License, or (at your option) any later version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the {} version {} as "
+    "published by the Free Software Foundation.",
+]
+#: Notices that other licences ask files to carry.
+NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See "
+     "the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF "
+     "licenses this file to You under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+     "in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+     "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD", "BSD-style license"),
+]
+#: Licences reported without a version or variant.
+VAGUE = {*NAMES, "BSD"}
 _SPDX = ["MIT", "ISC", "Unlicense", "BSL-1.0", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause"]
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 _HINT = re.compile(r"licen[cs]e|copyright|spdx|permission|redistribution", re.I)
-_COMMENT = re.compile(r"/\*.*?\*/|<!--.*?-->|(?:^[ \t]*(?:#|//|--|;|%).*(?:\n|\Z))+", re.S | re.M)
+_DECLARED = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*\w[\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*\w[\w.+-]*\)*)*)")
+#: From the denial to the end of its sentence.
+_DENIED = re.compile(r"\bnot\s+(?:licen[cs]ed|released|distributed|available|covered|published)\s+(?:under|by)\b"
+                     r"(?:(?!\.\s|;|\n\W*\n).){0,200}", re.I | re.S)
+_COMMENT = re.compile(r"/\*.*?\*/|<!--.*?-->|(?:^[ \t]*(?:#|//|--|;|%)[^\n]*(?:\n|\Z))+", re.S | re.M)
 
 
 def _tokens(text: str) -> list[str]:
@@ -66,7 +93,7 @@ def _tokens(text: str) -> list[str]:
 
 def _templates() -> list[tuple[str, str, bool]]:
     """Licence identifier, text and whether it is a full licence text."""
-    out = [(name, text, False) for name, text in STATEMENTS]
+    out = [(name, text, False) for name, text in STATEMENTS + NOTICES]
     spdx = list(_SPDX)
     for family, (names, versions) in NAMES.items():
         spdx += [f"{family}-{v}" for v in versions]
@@ -77,6 +104,10 @@ def _templates() -> list[tuple[str, str, bool]]:
                 out += [(f"{family}-{v}", text.format(name, v), False) for text in (
                     "{} {}", "{} version {}", "Licensed under the {}, version {}", "Licensed under {} {}",
                     "This work is licensed under the {}, version {}", "This work is subject to the terms of the {}, version {}")]
+    for family in ("GPL", "LGPL", "AGPL"):
+        names, versions = NAMES[family]
+        out += [(f"{family}-{v}", notice.format(name, v), False) for notice in GNU_NOTICES
+                for name in names if name.endswith("License") for v in versions]
     out += [(name, f"SPDX-License-Identifier: {name}", False) for name in spdx]
     return out + [(path.stem, path.read_text(), True) for path in sorted(TEXTS.glob("*.txt"))]
 
@@ -107,14 +138,30 @@ class Matcher:
         for term, w in self._vector(counts).items():
             for i, v in self._with_term.get(term, ()):
                 dots[i] += w * v
-        return max(((self._templates[i][0] not in NAMES, round(dot, 9), self._templates[i][0]) for i, dot in dots.items()
+        return max(((self._templates[i][0] not in VAGUE, round(dot, 9), self._templates[i][0]) for i, dot in dots.items()
                     if dot >= (MIN_TEXT_COSINE if self._templates[i][2] else MIN_COSINE) and self._versions[i] <= counts.keys()),
                    default=None)
 
+    def declared(self, expression: str) -> tuple[bool, float, str] | None:
+        """An SPDX expression with its identifiers as reported elsewhere; unknown ones stay when others are known."""
+        out, closest = [], None
+        for word in re.findall(r"[()]|[\w.+-]+", expression):
+            known = None
+            if word not in ("(", ")", "AND", "OR", "WITH") and out[-1:] != ["WITH"]:
+                known = self.passage(f"SPDX-License-Identifier: {word}")
+            if known:
+                closest = min(closest or known[1], known[1])
+            out.append(known[2] if known else word)
+        return closest and (True, closest, " ".join(out).replace("( ", "(").replace(" )", ")"))
+
     def text(self, text: str | None) -> tuple[bool, float, str] | None:
         """The best match among a text's lines, paragraphs, comments and the whole of it."""
         if not text or not _HINT.search(text):
             return None
+        declared = list(filter(None, map(self.declared, _DECLARED.findall(text))))
+        if declared:
+            return max(declared)
+        text = _DENIED.sub(" ", text)
         parts = {text, *text.split("\n"), *re.split(r"\n\W*\n", text), *_COMMENT.findall(text)}
         return max(filter(None, (self.passage(p) for p in parts if _HINT.search(p))), default=None)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from loadstar.functions.numbers import parse_number
-from loadstar.operators.orders import AMOUNT_FIELDS, ORDER_FIELDS
+from loadstar.operators.orders import AMOUNT_FIELDS, ORDER_FIELDS, require_numbers
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,15 @@ def typed_projection(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
                        for c, f in zip(stored, fields)])
 
 
-def derive(df: DataFrame, fields: Sequence[Field], expressions: Sequence[tuple[str, str | Column]]) -> DataFrame:
-    """Type the fields, evaluate the expressions in order, and return the kept and the derived columns."""
+def derive(df: DataFrame, fields: Sequence[Field], expressions: Sequence[tuple[str, str | Column]],
+           strict: bool = False) -> DataFrame:
+    """Type the fields, evaluate the expressions in order, and return the kept and the derived columns.
+
+    Text that is not a number reads as null in a number field; with ``strict`` it
+    stops the run before anything is derived, unless it is empty.
+    """
+    if strict:
+        require_numbers(df.toDF(*[f.name for f in fields]), [f.name for f in fields if f.number])
     out = typed_projection(df, fields)
     for name, expression in expressions:
         out = out.withColumn(name, F.expr(expression) if isinstance(expression, str) else expression)
@@ -67,9 +74,9 @@ DISCOUNT_FLAG_EXPRESSIONS = [
 ]
 
 
-def discount_features(orders: DataFrame) -> DataFrame:
+def discount_features(orders: DataFrame, strict: bool = False) -> DataFrame:
     """The order feature table: prt_path, barcode, quantity, price and three flags."""
-    return derive(orders, ORDER_FEATURE_FIELDS, DISCOUNT_FLAG_EXPRESSIONS)
+    return derive(orders, ORDER_FEATURE_FIELDS, DISCOUNT_FLAG_EXPRESSIONS, strict)
 
 
 def discount_flag_counts(features: DataFrame) -> DataFrame:

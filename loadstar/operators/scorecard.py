@@ -89,14 +89,19 @@ def with_baselines(long: DataFrame, lag_months: int | None = None) -> DataFrame:
     return out.drop("_h")
 
 
-def scorecard_long(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """The long scorecard: date, group, entity, channel, kpi, score and deltas."""
+def scorecard_long(cells: DataFrame, groups: DataFrame, missing_baseline: float | None = 0.0) -> DataFrame:
+    """The long scorecard: date, group, entity, channel, kpi, score and deltas.
+
+    ``missing_baseline`` stands in for an earlier score that does not exist; with
+    None such a delta is null.
+    """
+    instead = F.lit(missing_baseline).cast("double")
     long = with_baselines(unpivot_scorecard(cells))
     tagged = long.join(entity_groups(groups), "entity", "left")
     return tagged.select(
         "workbook", "row_num", "kpi", "date", "entity_group", "entity", "channel", "score",
-        (F.col("score") - F.coalesce("base_pp", F.lit(0.0))).alias("score_pp"),
-        (F.col("score") - F.coalesce("base_lp", F.lit(0.0))).alias("score_lp"))
+        (F.col("score") - F.coalesce("base_pp", instead)).alias("score_pp"),
+        (F.col("score") - F.coalesce("base_lp", instead)).alias("score_lp"))
 
 
 def series_uniqueness(long: DataFrame) -> DataFrame:

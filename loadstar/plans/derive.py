@@ -40,9 +40,13 @@ def read_features(spark: SparkSession, path: str, partition_keys: tuple[str, ...
     return spark.read.schema(schema).json(path).drop(*partition_keys)
 
 
-def publish_features(spark: SparkSession, orders: DataFrame, table_name: str, path: str) -> None:
-    """Derive the order features, write them by partition and make them queryable as ``table_name``."""
-    features = dv.discount_features(orders)
+def publish_features(spark: SparkSession, orders: DataFrame, table_name: str, path: str,
+                     strict: bool = False) -> None:
+    """Derive the order features, write them by partition and make them queryable as ``table_name``.
+
+    With ``strict``, text in a number field that is not a number fails the run and nothing is written.
+    """
+    features = dv.discount_features(orders, strict)
     write_features(features, path)
     register_table(spark, table_name, path, features.withColumn("p_date", F.lit("")), ["p_date"], fmt="json")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadstar.operators import merge as mg
 from loadstar.operators.history import category_changes
 from loadstar.plans.sqltext import csv_fields, staged_rows
-from loadstar.session import work_folder
+from loadstar.session import checkpoint_root, work_folder
 from loadstar.sinks.tables import publish_version
 from loadstar.sources import staging as st
 from loadstar.sources.warehouse import read_table
@@ -33,16 +33,24 @@ def collapsed_products(lines: DataFrame) -> DataFrame:
 
 def merge_staged(spark: SparkSession, lines: DataFrame, table_name: str, table_root: str,
                  staged_table: str = PRODUCT_TABLE, key_columns: list[str] | None = None,
-                 order_columns: tuple[str, ...] = LATEST_FIRST, id_column: str = "dw_id") -> str:
+                 order_columns: tuple[str, ...] = LATEST_FIRST, id_column: str = "dw_id",
+                 repeats: str = "latest") -> str:
     """Merge one staged table into the dimension ``table_name`` and publish a new version.
 
-    Fails before writing unless all staged files share one header. Returns
-    the new version's folder.
+    Fails before writing unless all staged files share one header. Of staged rows
+    that share a key the latest is merged; with ``repeats="fail"`` they stop the
+    merge instead. Returns the new version's folder.
     """
+    if repeats not in ("latest", "fail"):
+        raise ValueError(f"repeats must be latest or fail, not {repeats!r}")
     key_columns = key_columns or PRODUCT_KEY
     staged = st.read_staged_table(lines, staged_table, keep=("path", "line_no"))
     values = [c for c in staged.columns if c not in ("path", "line_no")]
-    collapsed = mg.collapse_latest(staged, key_columns, values, order_columns)
+    if repeats == "fail":
+        mg.settle_repeats(staged, key_columns, "fail")
+    checkpoint_root(spark)
+    # Matched and new rows are found in separate jobs; the staged text is parsed once for both.
+    collapsed = mg.collapse_latest(staged, key_columns, values, order_columns).checkpoint(eager=True)
     stored = spark.table(table_name)
     merged = mg.merge_dimension(stored, collapsed, key_columns, values, id_column)
     return publish_version(spark, merged, table_name, table_root)

@@ -6,7 +6,7 @@ import pytest
 
 from loadstar.operators import derive as dv
 from loadstar.operators.orders import ORDER_FIELDS
-from loadstar.plans.derive import read_features, write_features
+from loadstar.plans.derive import publish_features, read_features, write_features
 
 
 def order_row(prt, copon, system, barcode="b1", qty="1", price="2.5"):
@@ -73,3 +73,13 @@ def test_row_function_matches_python(spark):
     out = dv.with_row_function(df, "net", net_amount, ["q", "p", "c", "s"])
     got = [r["net"] for r in out.collect()]
     assert got[0] == 5.0 and got[1] is None and got[2] == 2.5
+
+
+def test_strict_derive_names_unreadable_numbers_and_writes_nothing(spark, tmp_path):
+    # Made-up order lines for the test; empty amounts are fine, unreadable ones are not.
+    fine = orders(spark, [order_row("p_date=2016-09-01", "", " 1.5 "), order_row("p_date=2016-09-01", None, "0")])
+    assert dv.discount_features(fine, strict=True).count() == 2
+    bad = fine.union(orders(spark, [order_row("p_date=2016-09-01", "N/A", "0")]))
+    with pytest.raises(ValueError, match="copon_discount_amount='N/A'"):
+        publish_features(spark, bad, "loadstar_strict.features", str(tmp_path / "features"), strict=True)
+    assert not (tmp_path / "features").exists()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as hs
 from pyspark.sql import functions as F
@@ -100,3 +101,14 @@ def test_max_surrogate_key_numeric(spark):
     df = spark.createDataFrame([(9,), (10,)], "dw_id bigint")
     assert mg.max_surrogate_key(df).first()[0] == 10
     assert mg.max_surrogate_key(df.where("false")).first()[0] == 0
+
+
+def test_repeated_staged_keys_can_stop_the_merge(spark, tmp_path):
+    # Made-up product rows for the test.
+    name, root = dim_table(spark, tmp_path, [("", 1, "b0", "toys", "s", "x", "1ml", "2016-01-01")])
+    files = {"stg.db/d_product_category/a.csv": [HEADER, "b0,food,s,x,1ml,2016-02-01", "b0,drink,s,x,1ml,2016-02-02"]}
+    with pytest.raises(ValueError, match="repeated keys: .'b0'"):
+        merge_staged(spark, staged(spark, files), name, root, repeats="fail")
+    assert snapshot(spark, name) == [(1, "b0", "toys")]
+    merge_staged(spark, staged(spark, files), name, root)
+    assert snapshot(spark, name) == [(1, "b0", "drink")]

@@ -151,3 +151,10 @@ def test_report_freshness(spark):
     assert got == {("score", "kpi"): (2, "2016-04", "2016-04", False),
                    ("score", "overall"): (1, "2016-02", "2016-04", True),
                    ("score_draft", "kpi"): (1, None, "2016-04", True)}
+
+
+def test_missing_baselines_can_stay_unknown(spark):
+    long = sc.scorecard_long(cells(spark), groups(spark), missing_baseline=None)
+    got = {(r["date"], r["channel"]): (r["score_pp"], r["score_lp"]) for r in long.where("entity = 'E1'").collect()}
+    assert got == {("2015-12", "Total"): (None, None), ("2016-01", "Total"): (5.0, 5.0), ("2016-03", "Total"): (None, 10.0),
+                   ("2016-04", "Total"): (-2.0, 8.0), ("2016-04", "Retail"): (None, None)}

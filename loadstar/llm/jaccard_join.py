@@ -38,7 +38,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstar.llm.bitfilter import BitFilter
@@ -83,8 +83,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist()))
-            value, n = np.unique(np.concatenate(sets or [np.zeros(0, np.int64)]), return_counts=True)
+            shingles = np.concatenate([np.zeros(0, np.int64), *shingle_sets(batch["text"].tolist())])
+            value, n = np.unique(shingles, return_counts=True)
             yield pd.DataFrame({"s": value[n > 2], "n": n[n > 2]})
 
     rows = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "s long, n long")
@@ -279,29 +279,28 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _enter(base: DataFrame) -> DataFrame:
-    """(region, doc, n) for the regions that at least two documents enter, and for few others."""
-    regions = base.select(F.explode("pivots").alias("region")).groupBy("region").count().where("count > 1")
-    shared = base.sparkSession.sparkContext.broadcast(BitFilter(regions, "region"))
+    """(region, doc, n, volume) of the different sets in regions of at least two; of regions with equal members, one.
+
+    The pivots move once, whatever the size of the corpus. What follows stays
+    where its region lies, and few rows are left when they move again.
+    """
+    region = Window.partitionBy("region")
+    return (base.where("n > 0").select("n", "s1", F.col("doc_id").alias("doc"), F.explode("pivots").alias("region"))
+            .repartition("region").groupBy("region", "n", "s1").agg(F.min("doc").alias("doc"))
+            .select("doc", "n", *(f.over(region).alias(c) for c, f in _measures().items())).where("size > 1")
+            .select(F.xxhash64(*_measures()).alias("region"), "doc", "n", "volume").distinct())
 
-    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                size = batch["pivots"].map(len).to_numpy()
-                region = np.concatenate(batch["pivots"].tolist())
-                hit = shared.value.passes(region)
-                yield pd.DataFrame({"region": region[hit], "doc": np.repeat(batch["doc_id"].to_numpy(), size)[hit],
-                                    "n": np.repeat(batch["n"].to_numpy(), size)[hit]})
 
-    return (base.where("n > 0").select("doc_id", "n", "pivots")
-            .mapInPandas(enter, "region long, doc long, n long"))
+def _measures() -> dict[str, Column]:
+    """What tells a region's members from those of others, and its volume."""
+    return {"size": F.count("*"), "digest": F.bit_xor(F.xxhash64("doc")), "least": F.min("doc"),
+            "volume": F.sum(F.greatest("n", F.lit(MEMBER_SHINGLES)))}
 
 
 def _sized(members: DataFrame) -> DataFrame:
     """Per region of at least two members: its volume. Of regions with the same members only one is listed."""
-    same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("digest"), F.min("doc").alias("least"),
-            F.sum(F.greatest("n", F.lit(MEMBER_SHINGLES))).alias("volume")]
-    return (members.groupBy("region").agg(*same).where("size > 1")
-            .groupBy("size", "digest", "least", "volume").agg(F.min("region").alias("region")).select("region", "volume"))
+    return (members.groupBy("region").agg(*(f.alias(c) for c, f in _measures().items())).where("size > 1")
+            .groupBy(*_measures()).agg(F.min("region").alias("region")).select("region", "volume"))
 
 
 def _cut(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -361,8 +360,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     base = settle(_signatures(docs, common_shingles(docs)), "signatures")
     same = ["n", "s1", "s2"]
     classes = base.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
-    entered = settle(_enter(base).join(classes.select("doc"), "doc", "left_semi").distinct(), "entered")
-    shared = entered.join(_sized(entered), "region")
+    shared = settle(_enter(base), "entered")
     small = f"volume <= {REGION_SHINGLES}"
     bitmaps = base.select(F.col("doc_id").alias("doc"), "parity").dropDuplicates(["doc"])
     possible = _by_region(shared.where(small).join(bitmaps, "doc"), _possible_links, "a long, b long")

@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+BLANKS = (0x20, *range(0x09, 0x0E))
 
 _TABLE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_SPACE[list(BLANKS)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -35,8 +36,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_blocks(texts: list) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first, last, bytes, offsets) for runs of texts of about ``BLOCK_BYTES``.
+def text_blocks(texts: list, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first, last, bytes, offsets) for runs of texts of about ``block_bytes``.
 
     Texts are bytes or null (read as empty). ``offsets`` holds each text's
     start, and each text is followed by one blank, so no word crosses two
@@ -45,7 +46,7 @@ def text_blocks(texts: list) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
     first, size = 0, 0
     for i, t in enumerate(texts):
         n = len(t) if t is not None else 0
-        if size and size + n > BLOCK_BYTES:
+        if size and size + n > block_bytes:
             yield _block(texts, first, i)
             first, size = i, 0
         size += n + 1

@@ -74,3 +74,11 @@ def test_bitmaps_never_part_linked_sets():
             assert possible or not linked
             rejected += not possible
     assert rejected > 300
+
+
+def test_two_near_copies_meet_in_one_region_however_many_shingles_they_share(spark):
+    copy, other = prose(5, 200), prose(6, 200)
+    texts = [" ".join(copy), " ".join(copy[:190]), " ".join(other), " ".join(copy), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = jj._enter(jj._signatures(docs, jj.common_shingles(docs))).collect()
+    assert sorted((r["doc"], r["n"], r["volume"]) for r in rows) == [(0, 196, 800), (1, 186, 800)]

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from loadstar.llm import repeated_spans
+from loadstar.llm.bitfilter import likely
 
 
 def passages_of(data, most_words):
@@ -117,3 +118,14 @@ def test_repeated_passages_of_over_50_words_are_cut_though_they_are_short(spark)
     out = {r["doc_id"]: r["text"] for r in repeated_spans.cut_repeats(spark, docs, "").collect()}
     assert len(passage) < 400
     assert out == {0: "first\nlast", 1: "Start. End.", 2: texts[2], 3: texts[3]}
+
+
+def test_rows_are_filtered_without_python_workers(spark, capsys):
+    rows = spark.createDataFrame([(k, f"row {k}") for k in (-2**63, -65, -1, 0, 63, 64, 2**62 + 5, 2**63 - 1)], "key long, name string")
+    keys = rows.where("key in (-65, 63, 9223372036854775807)").select("key")
+    inside, outside = (likely(rows, keys, "key", side) for side in (True, False))
+    assert {-65, 63, 2**63 - 1} <= {r["key"] for r in inside.collect()}
+    assert inside.columns == rows.columns and not inside.isEmpty() and not outside.isEmpty()
+    assert sorted(inside.union(outside).collect()) == sorted(rows.collect())
+    inside.explain()
+    assert "Python" not in capsys.readouterr().out

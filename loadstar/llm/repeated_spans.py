@@ -284,9 +284,26 @@ def remove_repeats(docs: DataFrame, largest_group: int = LARGEST_GROUP, most_wor
         _cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
 
+def report_repeats(docs: DataFrame, largest_group: int = LARGEST_GROUP, most_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Return doc_id, n_bytes, n_removed, n_spans, kept_sha256 and n_passage_bytes of every row.
+
+    Only strings of ``LENGTH`` bytes count as removed. ``n_passage_bytes`` tells how many bytes go
+    if repeated passages of ``most_words`` words go as well, however short they are.
+    """
+    passages = settle(remove_repeats(docs, largest_group, most_words).drop("kept_text")
+                      .withColumn("n_passage_bytes", F.col("n_removed")), "passages")
+    found = passages.where("n_removed > 0").select(*_KEY, "n_passage_bytes").dropDuplicates(_KEY)
+    # A repeated string of LENGTH bytes begins with a repeated passage or is one, so no other text can hold any.
+    asked = likely(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), found, "text_key")
+    texts = settle(asked.alias("t").join(found.alias("f"), _same_text("t", "f"), "left_semi"), "texts")
+    strings = (remove_repeats(texts, largest_group).drop("kept_text").alias("s")
+               .join(found.alias("f"), _same_text("s", "f")).select("s.*", "f.n_passage_bytes"))
+    return passages.where("n_removed = 0").union(strings).drop("text_key")
+
+
 def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report what the removal of repeated strings takes from every document."""
-    return remove_repeats(read_table(spark, base_dir, "documents")).drop("kept_text", "text_key")
+    """Report what the removal of repeated strings, and of short passages as well, takes from every document."""
+    return report_repeats(read_table(spark, base_dir, "documents"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

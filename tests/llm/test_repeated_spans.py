@@ -108,6 +108,10 @@ def test_passages_of_many_short_words_equal_brute_force(spark, monkeypatch, larg
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = repeated_spans.remove_repeats(docs, largest_group, 50).collect()
     assert {r["doc_id"]: r["n_removed"] for r in got} == want
+    report = repeated_spans.report_repeats(docs, largest_group).collect()
+    assert len(report) == len(texts)
+    assert {r["doc_id"]: r["n_passage_bytes"] for r in report} == want
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in report} == expected(texts)
 
 
 def test_repeated_passages_of_over_50_words_are_cut_though_they_are_short(spark):
@@ -120,6 +124,20 @@ def test_repeated_passages_of_over_50_words_are_cut_though_they_are_short(spark)
     assert out == {0: "first\nlast", 1: "Start. End.", 2: texts[2], 3: texts[3]}
 
 
+def test_report_tells_short_repeated_passages_from_long_strings(spark, tmp_path):
+    rng = random.Random(5)
+    short = " ".join(rng.choices(["we", "hold", "that", "all", "men", "are", "free"], k=55))
+    long = letters(rng, 450)
+    texts = [f"first {short}\nlast", f"Start. {short} End.", f"one{long}2", f"two{long}4", "alone", None]
+    rows = [*enumerate(texts), (0, texts[0]), (None, f"no id {short}")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = repeated_spans.repeated_spans(spark, str(tmp_path)).collect()
+    size, whole = len(long.encode()), len(texts[0])
+    assert sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["n_removed"], r["n_passage_bytes"]) for r in got) == [
+        (-1, 0, len(short) + 1), (0, 0, whole), (0, 0, whole), (1, 0, len(short) + 1),
+        (2, size, size), (3, size, size), (4, 0, 0), (5, 0, 0)]
+
+
 def test_rows_are_filtered_without_python_workers(spark, capsys):
     rows = spark.createDataFrame([(k, f"row {k}") for k in (-2**63, -65, -1, 0, 63, 64, 2**62 + 5, 2**63 - 1)], "key long, name string")
     keys = rows.where("key in (-65, 63, 9223372036854775807)").select("key")

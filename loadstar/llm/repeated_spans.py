@@ -9,6 +9,8 @@ repeated whole.
 
 On request a window ends earlier, after a number of words. Where it ends follows
 from its own bytes, so equal passages have equal windows in that case, too.
+Phrases can then hold the bytes of the full windows as well, so that one search
+tells long strings and short passages apart.
 
 Phrases that share a trigger but differ elsewhere are put in corpus order: first
 by the suffix of the phrase up to the trigger (suffix array of the dictionary),
@@ -43,8 +45,9 @@ LARGEST_GROUP = 1000   # phrases of one trigger that are sorted together
 BUCKET_BYTES = 1 << 19
 SPLIT_WIDTHS = (42, 1)
 _KEY = ["doc_id", "text_key"]
-_PHRASES = "doc_id long, text_key long, trigger long, phrase long, lo long, hi long, end long, at long, n long"
-_SPANS = "doc_id long, text_key long, lo long, end long"
+_PHRASES = ("doc_id long, text_key long, trigger long, phrase long, lo long, hi long, end long, more long, "
+            "at long, n long")
+_SPANS = "doc_id long, text_key long, lo long, end long, string_end long"
 # Blanks sort first, so that a word stands right before the longer words that begin with it.
 _SORTED = bytes(np.argsort(np.argsort([b not in BLANKS for b in range(256)], kind="stable")).astype(np.uint8))
 
@@ -78,11 +81,16 @@ def _smallest(h: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray
         span *= 2
 
 
-def _phrase_ids(h: SpanHash, lo: np.ndarray, end: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (h(lo, end) + (at - lo).astype(np.uint64)).view(np.int64)
+def _phrase_ids(h: SpanHash, lo: np.ndarray, hi: np.ndarray, end: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (h(lo, end) + (at - lo + ((hi - lo) << 32)).astype(np.uint64)).view(np.int64)
 
 
-def _phrases(most_words: int | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _more(apart: bool, hi: np.ndarray, end: np.ndarray, text_end: np.ndarray) -> np.ndarray:
+    """How many bytes phrases hold after their last window, to tell long strings apart."""
+    return np.minimum(hi + LENGTH, text_end) - end if apart else np.zeros_like(end)
+
+
+def _phrases(most_words: int | None, apart: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Cut texts into phrases: the windows from ``lo`` to ``hi`` share the trigger ``at``, the last stops at ``end``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,11 +111,12 @@ def _phrases(most_words: int | None) -> Callable[[Iterator[pd.DataFrame]], Itera
                 new = np.flatnonzero((np.diff(pick, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
                 last = np.append(new[1:], len(start))[:len(new)] - 1
                 lo, hi, end, at, o = start[new], start[last], end[last], pick[new], owner[new]
+                more = _more(apart, hi, end, offsets[o + 1] - 1)
                 shift = base[first + o] - offsets[o]
                 yield pd.DataFrame({
                     "doc_id": doc[text[first + o]], "text_key": key[text[first + o]], "trigger": grams[at].view(np.int64),
-                    "phrase": _phrase_ids(h, lo, end, at), "lo": lo + shift, "hi": hi + shift, "end": end + shift,
-                    "at": at + shift, "n": 1})
+                    "phrase": _phrase_ids(h, lo, hi, end + more, at), "lo": lo + shift, "hi": hi + shift, "end": end + shift,
+                    "more": more, "at": at + shift, "n": 1})
     return cut
 
 
@@ -115,12 +124,12 @@ def _phrase_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 200):
             rows = [(r.doc_id, r.text_key, e["trigger"], e["lo"], e["hi"], e["at"], e["n"], e["kinds"],
-                     r.text[e["lo"]:e["end"]])
+                     r.text[e["lo"]:e["end"] + e["more"]])
                     for r in batch.iloc[at:at + 200].itertuples(index=False) for e in r.entries]
             yield pd.DataFrame(rows, columns=[*_KEY, "trigger", "lo", "hi", "at", "n", "kinds", "data"])
 
 
-def _split(width: int, most_words: int | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _split(width: int, most_words: int | None, apart: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Cut phrases into runs of at most ``width`` windows, keyed by the string that all windows of a run hold."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,11 +144,12 @@ def _split(width: int, most_words: int | None) -> Callable[[Iterator[pd.DataFram
                 shift = offsets[:-1][row] - lo[row]
                 common = h(near + shift, _window_ends(data, most_words, near + shift, width - 1))
                 stop = _window_ends(data, most_words, end + shift)
+                more = _more(apart, end + shift, stop, offsets[1:][row] - 1)
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy()[row], "text_key": part["text_key"].to_numpy()[row],
                     "trigger": mix(common + run.astype(np.uint64)).view(np.int64),
-                    "phrase": _phrase_ids(h, begin + shift, stop, at[row] + shift),
-                    "lo": begin, "hi": end, "end": stop - shift, "at": at[row], "n": part["n"].to_numpy()[row]})
+                    "phrase": _phrase_ids(h, begin + shift, end + shift, stop + more, at[row] + shift),
+                    "lo": begin, "hi": end, "end": stop - shift, "more": more, "at": at[row], "n": part["n"].to_numpy()[row]})
     return split
 
 
@@ -160,7 +170,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _repeated_windows(part: pd.DataFrame, most_words: int | None) -> pd.DataFrame:
+def _repeated_windows(part: pd.DataFrame, most_words: int | None, apart: bool) -> pd.DataFrame:
     """Sort the windows of all phrases into corpus order and return the runs that equal a neighbour."""
     texts = part["data"].tolist()
     lo, hi, at = (part[c].to_numpy() for c in ("lo", "hi", "at"))
@@ -179,44 +189,66 @@ def _repeated_windows(part: pd.DataFrame, most_words: int | None) -> pd.DataFram
     row, start = np.repeat(np.arange(len(part)), sizes), _ranges(begin, sizes)
     suffix = dictionary[_ranges(ends - head, sizes)]
     order = np.argsort(suffix * len(part) + parse[row])
-    stop = _window_ends(data, most_words, start)
-    window = SpanHash(data)(start, stop)
-    same = (suffix[order][1:] == suffix[order][:-1]) & (window[order][1:] == window[order][:-1])
-    again = np.zeros(len(start), bool)
-    again[order[1:][same]] = True
-    again[order[:-1][same]] = True
-
-    found = np.flatnonzero(again & (part["n"].to_numpy()[row] == 1))
-    new = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(row[found], prepend=-1) != 0))
-    first, last = found[new], found[np.append(new[1:], len(found)) - 1] if len(found) else found
-    r = row[first]
-    shift = lo[r] - begin[r]
+    h = SpanHash(data)
+
+    def runs(stop: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, start and end of the runs of windows that equal a neighbour."""
+        window = h(start, stop)
+        same = (suffix[order][1:] == suffix[order][:-1]) & (window[order][1:] == window[order][:-1])
+        again = np.zeros(len(start), bool)
+        again[order[1:][same]] = True
+        again[order[:-1][same]] = True
+        found = np.flatnonzero(again & whole & (part["n"].to_numpy()[row] == 1))
+        new = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(row[found], prepend=-1) != 0))
+        first, last = found[new], found[np.append(new[1:], len(found)) - 1] if len(found) else found
+        shift = lo[row[first]] - begin[row[first]]
+        return row[first], start[first] + shift, stop[last] + shift
+
+    r, first, end = runs(_window_ends(data, most_words, start), np.ones(len(start), bool))
+    string_end = first if apart else end
+    if apart:
+        text_end = (begin + [len(t) for t in texts])[row]
+        strings = runs(np.minimum(start + LENGTH, text_end), start + LENGTH <= text_end)
+        r, first, end, string_end = (np.concatenate(c) for c in zip((r, first, end, string_end), (*strings[:2], *strings[1:])))
     return pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[r], "text_key": part["text_key"].to_numpy()[r],
-                         "lo": start[first] + shift, "end": stop[last] + shift})
+                         "lo": first, "end": end, "string_end": string_end})
 
 
 def _same_text(left: str, right: str) -> list:
     return [F.expr(f"{left}.{c} <=> {right}.{c}") for c in _KEY]
 
 
-def repeated_windows(texts: DataFrame, largest_group: int = LARGEST_GROUP, most_words: int | None = None) -> DataFrame:
-    """Stretches ``lo`` to ``end``, per text, all of whose windows also start elsewhere."""
+def repeated_windows(texts: DataFrame, largest_group: int = LARGEST_GROUP, most_words: int | None = None,
+                     apart: bool = False) -> DataFrame:
+    """Stretches ``lo`` to ``end``, per text, all of whose windows also start elsewhere.
+
+    With ``apart``, ``lo`` to ``string_end`` is the stretch of repeated strings of ``LENGTH`` bytes, or empty.
+    """
     def repeated(part: pd.DataFrame) -> pd.DataFrame:
-        return _repeated_windows(part, most_words)
+        return _repeated_windows(part, most_words, apart)
 
-    phrases = settle(texts.mapInPandas(_phrases(most_words), _PHRASES), "phrases")
+    string_end = F.col("end") + F.col("more")
+    if apart:
+        string_end = F.when(string_end - F.col("lo") >= LENGTH, string_end).otherwise(F.col("lo"))
+    phrases = settle(texts.mapInPandas(_phrases(most_words, apart), _PHRASES), "phrases")
     found = []
     for width in (*SPLIT_WIDTHS, None):
         entries = settle(phrases.groupBy("trigger", "phrase").agg(
-            F.sum("n").alias("n"), F.min(F.struct(*_KEY, "lo", "hi", "end", "at")).alias("first")), "dictionary")
+            F.sum("n").alias("n"), F.min(F.struct(*_KEY, "lo", "hi", "end", "more", "at")).alias("first")), "dictionary")
         known = entries.where("n > 1").select("trigger", "phrase")
         maybe = likely(phrases, known, "phrase")
-        found.append(maybe.join(known, ["trigger", "phrase"], "left_semi").select(*_KEY, "lo", "end"))
+        found.append(maybe.join(known, ["trigger", "phrase"], "left_semi")
+                     .select(*_KEY, "lo", "end", string_end.alias("string_end")))
         if width is None:
+            if apart:
+                # Phrases are single windows now: with one trigger they are one passage, whatever follows it.
+                passages = entries.groupBy("trigger").agg(F.sum("n").alias("n")).where("n > 1")
+                found.append(phrases.join(passages, "trigger", "left_semi")
+                             .select(*_KEY, "lo", "end", F.col("lo").alias("string_end")))
             break
         varied = entries.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1")
         wanted = settle(entries.join(varied, "trigger").select("first.doc_id", "first.text_key", F.struct(
-            "trigger", "first.lo", "first.hi", "first.end", "first.at", "n", "kinds").alias("entry"))
+            "trigger", "first.lo", "first.hi", "first.end", "first.more", "first.at", "n", "kinds").alias("entry"))
             .groupBy(*_KEY).agg(F.collect_list("entry").alias("entries")), "entries")
         asked = likely(texts, wanted, "text_key")
         parts = settle(asked.alias("t").join(wanted.alias("w"), _same_text("t", "w")).select("t.*", "w.entries").mapInPandas(
@@ -226,7 +258,7 @@ def repeated_windows(texts: DataFrame, largest_group: int = LARGEST_GROUP, most_
         size = small.agg(F.sum(F.length("data"))).first()[0] or 0
         bucket = F.pmod(F.xxhash64("trigger"), F.lit(size // BUCKET_BYTES + 1))
         found.append(settle(small.groupBy(bucket.alias("bucket")).applyInPandas(repeated, _SPANS), "windows"))
-        phrases = settle(parts.where(F.col("kinds") > largest_group).mapInPandas(_split(width, most_words), _PHRASES), "phrases")
+        phrases = settle(parts.where(F.col("kinds") > largest_group).mapInPandas(_split(width, most_words, apart), _PHRASES), "phrases")
         if phrases.isEmpty():
             break
     out = found[0]
@@ -255,55 +287,45 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), 500):
             rows = []
             for r in batch.iloc[at:at + 500].itertuples(index=False):
-                kept, text, runs = r.text, None, 0
+                kept, text, runs, passages = r.text, None, 0, 0
                 if r.lo is not None:
-                    data, gone = np.frombuffer(r.text, np.uint8), _gone(len(r.text), r.lo, r.end)
+                    data, gone = np.frombuffer(r.text, np.uint8), _gone(len(r.text), r.lo, r.string_end)
+                    passages = int(np.count_nonzero(_gone(len(r.text), r.lo, r.end)))
                     kept, text = data[~gone].tobytes(), _whole_characters(data, gone)
                     runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((r.doc_id, r.text_key, len(r.text), len(r.text) - len(kept), runs,
-                             hashlib.sha256(kept).hexdigest(), text))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                             hashlib.sha256(kept).hexdigest(), passages, text))
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "n_bytes", "n_removed", "n_spans", "kept_sha256",
+                                              "n_passage_bytes", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, largest_group: int = LARGEST_GROUP, most_words: int | None = None) -> DataFrame:
-    """Return doc_id, text_key, n_bytes, n_removed, n_spans, kept_sha256 and kept_text of every row.
+def remove_repeats(docs: DataFrame, largest_group: int = LARGEST_GROUP, most_words: int | None = None,
+                   apart: bool = False) -> DataFrame:
+    """Return doc_id, text_key, n_bytes, n_removed, n_spans, kept_sha256, n_passage_bytes and kept_text of every row.
 
     Strings of ``LENGTH`` bytes count as long and, if given, so do passages of ``most_words`` words.
+    With ``apart``, such passages stay, and only ``n_passage_bytes`` tells how many bytes would go with them.
     The digest is that of the remaining bytes. ``kept_text`` is null where
-    nothing was removed; a character that lost some of its bytes is left out whole.
+    nothing was repeated; a character that lost some of its bytes is left out whole.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
                         F.xxhash64("text").alias("text_key"))
-    spans = settle(repeated_windows(texts, largest_group, most_words).groupBy(*_KEY)
-                   .agg(F.collect_list("lo").alias("lo"), F.collect_list("end").alias("end")), "spans")
+    ends = ["lo", "end", "string_end"]
+    spans = settle(repeated_windows(texts, largest_group, most_words, apart).groupBy(*_KEY)
+                   .agg(*(F.collect_list(c).alias(c) for c in ends)), "spans")
     joined = (likely(texts, spans, "text_key").alias("t").join(spans.alias("s"), _same_text("t", "s"), "left")
-              .select("t.*", "s.lo", "s.end"))
+              .select("t.*", *(f"s.{c}" for c in ends)))
     untouched = likely(texts, spans, "text_key", False).select(
-        "*", *(F.lit(None).cast("array<long>").alias(c) for c in ("lo", "end")))
+        "*", *(F.lit(None).cast("array<long>").alias(c) for c in ends))
     return joined.union(untouched).mapInPandas(
-        _cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-
-
-def report_repeats(docs: DataFrame, largest_group: int = LARGEST_GROUP, most_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Return doc_id, n_bytes, n_removed, n_spans, kept_sha256 and n_passage_bytes of every row.
-
-    Only strings of ``LENGTH`` bytes count as removed. ``n_passage_bytes`` tells how many bytes go
-    if repeated passages of ``most_words`` words go as well, however short they are.
-    """
-    passages = settle(remove_repeats(docs, largest_group, most_words).drop("kept_text")
-                      .withColumn("n_passage_bytes", F.col("n_removed")), "passages")
-    found = passages.where("n_removed > 0").select(*_KEY, "n_passage_bytes").dropDuplicates(_KEY)
-    # A repeated string of LENGTH bytes begins with a repeated passage or is one, so no other text can hold any.
-    asked = likely(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), found, "text_key")
-    texts = settle(asked.alias("t").join(found.alias("f"), _same_text("t", "f"), "left_semi"), "texts")
-    strings = (remove_repeats(texts, largest_group).drop("kept_text").alias("s")
-               .join(found.alias("f"), _same_text("s", "f")).select("s.*", "f.n_passage_bytes"))
-    return passages.where("n_removed = 0").union(strings).drop("text_key")
+        _cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
+              "n_passage_bytes long, kept_text string")
 
 
 def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report what the removal of repeated strings, and of short passages as well, takes from every document."""
-    return report_repeats(read_table(spark, base_dir, "documents"))
+    """Report what the removal of repeated strings takes from every document, and what short passages would add."""
+    docs = read_table(spark, base_dir, "documents")
+    return remove_repeats(docs, most_words=PASSAGE_WORDS, apart=True).drop("kept_text", "text_key")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -187,7 +187,7 @@ def test_shards_keep_columns_of_the_same_name(spark):
 
 @pytest.mark.parametrize("run", [
     lambda d, s: jaccard_join.near_duplicates(d), lambda d, s: repeated_spans.remove_repeats(d),
-    lambda d, s: repeated_spans.report_repeats(d),
+    lambda d, s: repeated_spans.remove_repeats(d, most_words=50, apart=True),
     lambda d, s: language_id.identify(d), lambda d, s: sharding.assign_shards(d, ("a", "b"), 11),
     lambda d, s: quality_rules.score_documents(d, s.createDataFrame([], "doc_id long, quality int")),
     lambda d, s: quality_trees.score_quality(d, s.createDataFrame([], "doc_id long, quality int")),

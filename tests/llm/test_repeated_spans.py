@@ -108,7 +108,7 @@ def test_passages_of_many_short_words_equal_brute_force(spark, monkeypatch, larg
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = repeated_spans.remove_repeats(docs, largest_group, 50).collect()
     assert {r["doc_id"]: r["n_removed"] for r in got} == want
-    report = repeated_spans.report_repeats(docs, largest_group).collect()
+    report = repeated_spans.remove_repeats(docs, largest_group, 50, apart=True).collect()
     assert len(report) == len(texts)
     assert {r["doc_id"]: r["n_passage_bytes"] for r in report} == want
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in report} == expected(texts)
